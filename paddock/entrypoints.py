@@ -109,3 +109,198 @@ def export_marts_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+
+
+# ---------------------------------------------------------------------------
+# Race analytics over the conformed state after the latest batch
+# ---------------------------------------------------------------------------
+
+from paddock.plans import analytics as A
+from paddock.plans import inputs as I
+
+
+def driver_race_lap_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver and race: laps timed, best, mean and total lap time, and the lap of the best."""
+    return A.driver_race_lap_stats(I.laps(_feeds(spark, root)))
+
+
+def fastest_lap_per_race(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest timed lap of every race, with who set it and on which lap."""
+    return A.fastest_lap_per_race(I.laps(_feeds(spark, root)))
+
+
+def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of each driver's race pace, leaving out the opening lap and pit-stop laps."""
+    f = _feeds(spark, root)
+    return A.lap_time_consistency(I.laps(f), I.stops(f))
+
+
+def lap_position_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Places gained and lost on track per driver and race, from the lap-by-lap running order."""
+    return A.lap_position_changes(I.laps(_feeds(spark, root)))
+
+
+def laps_led(spark: SparkSession, root: str) -> DataFrame:
+    """Number of laps each driver led in each race."""
+    return A.laps_led(I.laps(_feeds(spark, root)))
+
+
+def gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed race time after every lap and the gap to the fastest elapsed time at that lap."""
+    return A.gap_to_leader(I.laps(_feeds(spark, root)))
+
+
+def stint_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stints between pit stops: bounds, laps and mean lap time."""
+    f = _feeds(spark, root)
+    return A.stint_summary(I.laps(f), I.stops(f))
+
+
+def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver and race: number of stops and total, shortest and longest stop time."""
+    return A.pit_stop_summary(I.stops(_feeds(spark, root)))
+
+
+def constructor_pit_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Pit crew performance per team and season: stops, median and mean stop time."""
+    f = _feeds(spark, root)
+    return A.constructor_pit_performance(I.stops(f), I.results(f), I.races(f))
+
+
+def qualifying_best_times(spark: SparkSession, root: str) -> DataFrame:
+    """The three qualifying session times in milliseconds and each car's best."""
+    return A.qualifying_best_times(I.qualifying(_feeds(spark, root)))
+
+
+def positions_gained(spark: SparkSession, root: str) -> DataFrame:
+    """Places won or lost between grid and finish, per classified finisher."""
+    return A.positions_gained(I.results(_feeds(spark, root)))
+
+
+def grid_vs_finish_season(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver and season: starts, average grid, average finish and classified finishes."""
+    f = _feeds(spark, root)
+    return A.grid_vs_finish_season(I.results(f), I.races(f))
+
+
+def constructor_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Per team and season: entries, retirements and retirement rate."""
+    f = _feeds(spark, root)
+    return A.constructor_reliability(I.results(f), I.races(f))
+
+
+def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest lap ever timed at each circuit, with race, driver and lap."""
+    f = _feeds(spark, root)
+    return A.circuit_lap_records(I.laps(f), I.races(f))
+
+
+def driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Career totals per driver: starts, wins, podiums, points, poles and best finish."""
+    f = _feeds(spark, root)
+    return A.driver_career_summary(I.results(f), I.qualifying(f))
+
+
+def season_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The race calendar with circuit names and countries."""
+    f = _feeds(spark, root)
+    return A.season_calendar(I.races(f), I.circuits(f))
+
+
+def race_time_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each classified result's race time checked against its lap times and lap count."""
+    f = _feeds(spark, root)
+    return A.race_time_reconciliation(I.results(f), I.laps(f))
+
+
+def points_rescore(spark: SparkSession, root: str, scale=None) -> DataFrame:
+    """Season driver totals and ranks under another points scale (default 10-8-6-5-4-3-2-1)."""
+    f = _feeds(spark, root)
+    return A.points_rescore(I.results(f), I.races(f), scale)
+
+
+def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and team, how often each pair of teammates finished ahead of the other."""
+    f = _feeds(spark, root)
+    return A.teammate_head_to_head(I.results(f), I.races(f))
+
+
+def championship_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's running season points total after every race entered."""
+    f = _feeds(spark, root)
+    return A.championship_progression(I.results(f), I.races(f))
+
+
+def championship_leader_by_round(spark: SparkSession, root: str) -> DataFrame:
+    """Who led each season's championship after every race date, and by how much."""
+    f = _feeds(spark, root)
+    return A.championship_leader_by_round(A.championship_progression(I.results(f), I.races(f)))
+
+
+# ---------------------------------------------------------------------------
+# Data-quality reports and dimension history
+# ---------------------------------------------------------------------------
+
+from paddock.plans import reports as R
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-value profile of every raw feed column: NULLs, textual markers, blank padding."""
+    return R.null_profile(_feeds(spark, root))
+
+
+def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and batch: rows delivered, exact repeats and repeated natural keys."""
+    return R.duplicate_delivery_report(_feeds(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Race data delivered after the race weekend, and how late."""
+    return R.late_arrival_report(_feeds(spark, root))
+
+
+def orphan_fact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fact and calendar rows whose ids name no known race, driver, team or circuit."""
+    return R.orphan_fact_report(_feeds(spark, root))
+
+
+def dimension_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every attribute change between consecutive snapshots of circuits, teams and drivers."""
+    return R.dimension_change_report(_feeds(spark, root))
+
+
+def _history_job(name: str):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        hist = R.dimension_history(_feeds(spark, root), name)
+        wh = _fresh_warehouse(spark, f"{name}-history")
+        wh.create_layers()
+        table = f"{name}_history"
+        create_table(hist, wh.table("silver", table), path=wh.path("silver", table))
+        return spark.read.parquet(wh.path("silver", table))
+
+    job.__name__ = f"{name}_history"
+    job.__doc__ = f"Type-2 history of {name}, rebuilt from the raw snapshots and written as silver.{name}_history."
+    return job
+
+
+circuits_history = _history_job("circuits")
+constructors_history = _history_job("constructors")
+drivers_history = _history_job("drivers")
+
+
+def results_feed_validation(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
+    """Quarantine the latest batch's results rows with missing or unknown keys, with a reason.
+
+    Passing rows are loaded into bronze.results; failing rows go to
+    bronze.results_quarantine. Returns the quarantined rows.
+    """
+    feeds = _feeds(spark, root)
+    batch = batch or feeds.last_batch()
+    good, bad = R.results_feed_validation(feeds, batch)
+    wh = _fresh_warehouse(spark, "results-validation")
+    wh.create_layers()
+    from paddock.plans.bronze import to_bronze
+
+    create_table(to_bronze("results", good), wh.table("bronze", "results"), ["ingestion_date"], wh.path("bronze", "results"))
+    create_table(bad, wh.table("bronze", "results_quarantine"), path=wh.path("bronze", "results_quarantine"))
+    return spark.read.parquet(wh.path("bronze", "results_quarantine"))

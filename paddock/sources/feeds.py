@@ -37,11 +37,11 @@ class FeedSpec:
 
     @property
     def schema(self) -> T.StructType:
-        return T._parse_datatype_string(self.ddl)
+        return parse_ddl(self.ddl)
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+        return [name for name, _ in _fields(self.ddl)]
 
     @property
     def bronze_columns(self) -> list[str]:
@@ -60,6 +60,49 @@ class FeedSpec:
         return out
 
 
+_SIMPLE_TYPES = {
+    "BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(), "DOUBLE": T.DoubleType(),
+    "FLOAT": T.FloatType(), "DATE": T.DateType(), "TIMESTAMP": T.TimestampType(), "BOOLEAN": T.BooleanType(),
+}
+
+
+def _split_top(text: str) -> list[str]:
+    parts, depth, cur = [], 0, []
+    for ch in text:
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append("".join(cur).strip())
+            cur = []
+        else:
+            cur.append(ch)
+    if "".join(cur).strip():
+        parts.append("".join(cur).strip())
+    return parts
+
+
+def _fields(ddl: str) -> list[tuple[str, str]]:
+    out = []
+    for part in _split_top(ddl):
+        name, _, typ = part.replace(":", " ", 1).partition(" ") if ":" in part.split("<")[0] else part.partition(" ")
+        out.append((name.strip(), typ.strip()))
+    return out
+
+
+def _type(text: str) -> T.DataType:
+    text = text.strip()
+    if text.upper().startswith("STRUCT<"):
+        return parse_ddl(text[7:-1])
+    return _SIMPLE_TYPES[text.upper()]
+
+
+def parse_ddl(ddl: str) -> T.StructType:
+    """The feed DDL subset used here (scalars and STRUCT) as a StructType, without a session."""
+    return T.StructType([T.StructField(n, _type(t), True) for n, t in _fields(ddl)])
+
+
 def snake(name: str) -> str:
     """camelCase -> snake_case (``fastestLapSpeed`` -> ``fastest_lap_speed``)."""
     return re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name).lower()

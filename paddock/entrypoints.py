@@ -304,3 +304,110 @@ def results_feed_validation(spark: SparkSession, root: str, batch: str | None =
     create_table(to_bronze("results", good), wh.table("bronze", "results"), ["ingestion_date"], wh.path("bronze", "results"))
     create_table(bad, wh.table("bronze", "results_quarantine"), path=wh.path("bronze", "results_quarantine"))
     return spark.read.parquet(wh.path("bronze", "results_quarantine"))
+
+
+# ---------------------------------------------------------------------------
+# Warehouse operations
+# ---------------------------------------------------------------------------
+
+
+def _warehouse_through(spark: SparkSession, feeds: FeedTables, label: str, through: str | None) -> W.Warehouse:
+    """A fresh warehouse holding the loads of every batch up to ``through`` (set-based backfill)."""
+    wh = _fresh_warehouse(spark, label)
+    wh.create_layers()
+    if through is not None:
+        W.backfill(wh, feeds, through)
+    return wh
+
+
+def load_batch(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
+    """Load the latest (or given) landing batch through all twenty tables, on top of a
+    warehouse that holds every earlier batch; returns per-table row counts."""
+    feeds = _feeds(spark, root)
+    batches = feeds.batch_list()
+    batch = batch or batches[-1]
+    earlier = [b for b in batches if b < batch]
+    wh = _warehouse_through(spark, feeds, "load-batch", earlier[-1] if earlier else None)
+    W.load_batch(wh, feeds, batch)
+    return wh.row_counts()
+
+
+def replay_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Load the latest batch a second time; tables stay as after the first load (bar load times)."""
+    feeds = _feeds(spark, root)
+    batches = feeds.batch_list()
+    wh = _warehouse_through(spark, feeds, "replay", batches[-2] if len(batches) > 1 else None)
+    W.load_batch(wh, feeds, batches[-1])
+    W.load_batch(wh, feeds, batches[-1])
+    return wh.row_counts()
+
+
+def rebuild_warehouse(spark: SparkSession, root: str, batches: list[str] | None = None) -> DataFrame:
+    """Drop and recreate the three layers, then load the batches (default: all) in order."""
+    feeds = _feeds(spark, root)
+    wh = _fresh_warehouse(spark, "rebuild")
+    return W.rebuild_warehouse(wh, feeds, batches)
+
+
+def table_state_as_of_batch(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The conformed results table as it stood after an earlier batch, rebuilt from the raw layer.
+
+    The warehouse holds every batch; ``as_of`` defaults to the middle landing
+    batch. Only raw partitions of batches up to ``as_of`` are read.
+    """
+    from paddock.operators.dedup import latest_per_key
+    from paddock.plans.silver import conform
+
+    feeds = _feeds(spark, root)
+    batches = feeds.batch_list()
+    as_of = as_of or batches[len(batches) // 2]
+    wh = _fresh_warehouse(spark, "as-of")
+    wh.create_layers()
+    W.backfill(wh, feeds, batches[-1], tables=[("bronze", "results"), ("silver", "results")])
+    raw = wh.read("bronze", "results").where(F.col("ingestion_date") <= F.lit(as_of))
+    return latest_per_key(conform("results", raw), FEEDS["results"].keys, "ingestion_date",
+                          ignore=["ingestion_timestamp"]).select(*SILVER_COLUMNS["results"])
+
+
+def compact_fact_partitions(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
+    """Compact the race-partitioned conformed lap table built by incremental loads; returns its rows."""
+    from paddock.operators.compaction import compact_table
+
+    feeds = _feeds(spark, root)
+    batches = feeds.batch_list()
+    batch = batch or batches[-1]
+    earlier = [b for b in batches if b < batch]
+    wh = _warehouse_through(spark, feeds, "compact", earlier[-1] if earlier else None)
+    W.load_bronze(wh, feeds, "lap_times", batch)
+    W.load_silver(wh, "lap_times", batch)
+    table = wh.table("silver", "lap_times")
+    compact_table(spark, table, ["race_id"], f"{wh.path('silver', 'lap_times')}-compacted")
+    return spark.table(table).select(*SILVER_COLUMNS["lap_times"])
+
+
+def read_landing_files(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
+    """Write one batch of every feed as native landing files, read them back typed, as JSON rows."""
+    from paddock.sources.landing import landing_round_trip
+
+    feeds = _feeds(spark, root)
+    batch = batch or feeds.last_batch()
+    folder = scratch_path(spark, "landing")
+    out = landing_round_trip(spark, feeds, batch, folder)
+    # Materialise so the result does not depend on the scratch files staying put.
+    return out.checkpoint(eager=True)
+
+
+#: Default dashboard query: each season's top five drivers from the published standings.
+DEFAULT_MART_SQL = """
+SELECT race_year, driver_name, driver_nationality, total_points, wins, rank
+FROM gold.drivers_standings
+WHERE rank <= 5
+"""
+
+
+def query_marts(spark: SparkSession, root: str, sql: str = DEFAULT_MART_SQL) -> DataFrame:
+    """Ad-hoc SQL over the published marts of a warehouse loaded with every batch."""
+    feeds = _feeds(spark, root)
+    wh = _fresh_warehouse(spark, "marts")
+    W.rebuild_warehouse(wh, feeds)
+    return spark.sql(sql)

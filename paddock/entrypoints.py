@@ -411,3 +411,96 @@ def query_marts(spark: SparkSession, root: str, sql: str = DEFAULT_MART_SQL) ->
     wh = _fresh_warehouse(spark, "marts")
     W.rebuild_warehouse(wh, feeds)
     return spark.sql(sql)
+
+
+# ---------------------------------------------------------------------------
+# Streaming jobs (run until every delivered file is consumed)
+# ---------------------------------------------------------------------------
+
+from paddock.streaming import feeds as S
+
+
+def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = scratch_path(spark, label)
+    return f"{base}/table", f"{base}/_checkpoint"
+
+
+def stream_lap_times_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Continuously upsert lap-time deliveries into the conformed, race-partitioned lap table."""
+    path, ckpt = _stream_paths(spark, "stream-laps")
+    table = "silver.lap_times_live"
+    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    S.run_to_end(S.upsert_stream(spark, "lap_times", root, table, path, ckpt, glob="lap_times.parquet"))
+    return spark.read.parquet(path).select(*SILVER_COLUMNS["lap_times"])
+
+
+def stream_results_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Continuously upsert result deliveries (late rows and corrections included) into the conformed table."""
+    path, ckpt = _stream_paths(spark, "stream-results")
+    table = "silver.results_live"
+    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    S.run_to_end(S.upsert_stream(spark, "results", root, table, path, ckpt, glob="results.parquet"))
+    return spark.read.parquet(path).select(*SILVER_COLUMNS["results"])
+
+
+def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Live running order: each car's latest lap, position and time per race."""
+    path, ckpt = _stream_paths(spark, "stream-positions")
+    table = "gold.latest_positions_live"
+    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    S.run_to_end(S.latest_positions_stream(spark, root, table, path, ckpt, glob="lap_times.parquet"))
+    return spark.read.parquet(path).select("race_id", "driver_id", "last_lap", "position", "milliseconds")
+
+
+def stream_fastest_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for every lap that set a new fastest lap of its race, refreshed as laps stream in."""
+    base = scratch_path(spark, "stream-records")
+    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
+    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    state, records = "silver.lap_times_records_state", "gold.fastest_lap_records_live"
+    for t in (state, records):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+
+    def compute(laps: DataFrame) -> DataFrame:
+        from paddock.operators.dedup import any_null
+
+        return S.fastest_lap_records(laps.where(~any_null(["race_id", "driver_id", "lap"])))
+
+    hook = S.refresh_by_race(records, f"{base}/records", state, compute)
+    S.run_to_end(S.upsert_stream(spark, "lap_times", root, state, f"{base}/state", f"{base}/_checkpoint",
+                                 after_batch=hook, glob="lap_times.parquet"))
+    return spark.read.parquet(f"{base}/records").select("race_id", "lap", "driver_id", "milliseconds",
+                                                        "previous_best_ms")
+
+
+def live_standings_of(results_state: DataFrame, races: DataFrame) -> DataFrame:
+    """Season standings from conformed results: races, points, wins and rank per driver."""
+    from paddock.operators.ranking import rank_within
+    from paddock.plans.silver import one_result_per_driver_race
+
+    r = one_result_per_driver_race(results_state).join(races.select("race_id", "race_year"), "race_id")
+    totals = r.groupBy("race_year", "driver_id").agg(
+        F.count(F.lit(1)).alias("races"),
+        F.coalesce(F.sum(F.col("points").cast("double")), F.lit(0.0)).alias("points"),
+        F.count(F.when(F.col("position") == 1, True)).alias("wins"),
+    )
+    return rank_within(totals, ["race_year"], ["points", "wins"])
+
+
+def stream_live_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Live season standings; corrections and late results revise the seasons they touch."""
+    base = scratch_path(spark, "stream-standings")
+    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
+    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    state, standings = "silver.results_standings_state", "gold.live_standings"
+    for t in (state, standings):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    races = I.races(_feeds(spark, root)).checkpoint(eager=True)
+    hook = S.refresh_seasons(standings, f"{base}/standings", state, races,
+                             lambda rows: live_standings_of(rows, races))
+    S.run_to_end(S.upsert_stream(spark, "results", root, state, f"{base}/state", f"{base}/_checkpoint",
+                                 after_batch=hook, glob="results.parquet"))
+    return spark.read.parquet(f"{base}/standings").select("race_year", "driver_id", "races", "points", "wins", "rank")

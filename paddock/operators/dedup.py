@@ -22,6 +22,11 @@ def any_null(names: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in names])
 
 
+def _distinct(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
+    """Rows equal in every column but ``ignore`` (load-time stamps) count once."""
+    return df.dropDuplicates([c for c in df.columns if c not in set(ignore)]) if ignore else df.dropDuplicates()
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first under ``order`` (ties must be broken by ``order``)."""
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
@@ -42,7 +47,7 @@ def one_per_key_per_batch(
     differing rows, one deterministic row survives. Rows with a NULL key part
     never match anything, so all their distinct rows stay.
     """
-    distinct = df.dropDuplicates()
+    distinct = _distinct(df, ignore)
     has_key = ~any_null(keys)
     keyed = first_per_key(
         distinct.where(has_key),
@@ -62,7 +67,7 @@ def latest_per_key(
     key part are never matched, so every batch's distinct such rows stay.
     This is the set-based equivalent of applying :func:`upsert_all` batch by batch.
     """
-    distinct = df.dropDuplicates()
+    distinct = _distinct(df, ignore)
     has_key = ~any_null(keys)
     order = [F.col(batch_col).desc()] + tie_break(distinct, exclude=[*keys, batch_col, *ignore])
     keyed = first_per_key(distinct.where(has_key), keys, order)

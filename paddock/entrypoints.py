@@ -504,3 +504,52 @@ def stream_live_standings(spark: SparkSession, root: str) -> DataFrame:
     S.run_to_end(S.upsert_stream(spark, "results", root, state, f"{base}/state", f"{base}/_checkpoint",
                                  after_batch=hook, glob="results.parquet"))
     return spark.read.parquet(f"{base}/standings").select("race_year", "driver_id", "races", "points", "wins", "rank")
+
+
+# ---------------------------------------------------------------------------
+# Approximate aggregates
+# ---------------------------------------------------------------------------
+
+from paddock.plans import sketches as K
+
+
+def approx_distinct_drivers_per_circuit(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct drivers who set a lap at each circuit."""
+    f = _feeds(spark, root)
+    return K.approx_distinct_drivers_per_circuit(I.laps(f), I.races(f))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile lap time per circuit over all seasons."""
+    f = _feeds(spark, root)
+    return K.approx_lap_time_quantiles(I.laps(f), I.races(f))
+
+
+def approx_frequent_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Finishing statuses that make up at least one percent of delivered result rows."""
+    return K.approx_frequent_statuses(_feeds(spark, root).feed("results"))
+
+
+# ---------------------------------------------------------------------------
+# Ratings
+# ---------------------------------------------------------------------------
+
+from paddock.plans import ratings as T
+
+
+def elo_driver_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-player Elo rating of every driver, updated race by race in calendar order."""
+    f = _feeds(spark, root)
+    return T.elo_ratings(spark, T.race_field(I.results(f), I.races(f)), scratch_path(spark, "elo"))
+
+
+def driver_strength_pairwise(spark: SparkSession, root: str) -> DataFrame:
+    """Per-season Bradley-Terry strength from who finished directly ahead of whom."""
+    f = _feeds(spark, root)
+    return T.pairwise_strengths(T.adjacent_comparisons(I.results(f), I.races(f)))
+
+
+def head_to_head_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Per-season random-walk score over the graph of drivers beaten by the car directly ahead."""
+    f = _feeds(spark, root)
+    return T.head_to_head_scores(T.adjacent_comparisons(I.results(f), I.races(f)), scratch_path(spark, "walk"))

@@ -553,3 +553,32 @@ def head_to_head_rank(spark: SparkSession, root: str) -> DataFrame:
     """Per-season random-walk score over the graph of drivers beaten by the car directly ahead."""
     f = _feeds(spark, root)
     return T.head_to_head_scores(T.adjacent_comparisons(I.results(f), I.races(f)), scratch_path(spark, "walk"))
+
+
+# ---------------------------------------------------------------------------
+# Learned models
+# ---------------------------------------------------------------------------
+
+from paddock.plans import models as M
+
+
+def _features(spark: SparkSession, root: str) -> DataFrame:
+    f = _feeds(spark, root)
+    return M.race_features(I.results(f), I.qualifying(f), I.races(f)).checkpoint(eager=True)
+
+
+def predict_finish_position(spark: SparkSession, root: str) -> DataFrame:
+    """Finishing order of the final season's races, learned from grid, qualifying and earlier form."""
+    return M.predict_finish_order(_features(spark, root))
+
+
+def predict_retirement(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a car is not classified, for the second half of the final season."""
+    return M.predict_retirement(_features(spark, root))
+
+
+def lap_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Laps whose time is anomalous for the driver, the circuit and the race conditions."""
+    f = _feeds(spark, root)
+    races = I.races(f)
+    return M.lap_time_anomalies(I.laps(f), I.stops(f), races)

@@ -582,3 +582,8 @@ def lap_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root)
     races = I.races(f)
     return M.lap_time_anomalies(I.laps(f), I.stops(f), races)
+
+
+def one_result_per_driver_race(spark: SparkSession, root: str) -> DataFrame:
+    """One conformed result per driver and race after the latest batch: the best finish."""
+    return I.results(_feeds(spark, root)).select(*SILVER_COLUMNS["results"])

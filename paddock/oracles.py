@@ -18,3 +18,8 @@ def oracle_sql() -> dict[str, str]:
         "driver_career_summary": A.DRIVER_CAREER_SUMMARY_SQL,
         "pit_stop_summary": A.PIT_STOP_SUMMARY_SQL,
     }
+
+
+def oracle_sql_except_load_time() -> dict[str, str]:
+    """Reference SQL for queries whose result is fixed except the load-time stamp column."""
+    return {"one_result_per_driver_race": A.ONE_RESULT_PER_DRIVER_RACE_SQL}

@@ -502,3 +502,10 @@ timed AS (
 SELECT race_id, driver_id, count(*) AS stops, count(ms) AS timed_stops, CAST(sum(ms) AS BIGINT) AS total_ms,
        min(ms) AS shortest_ms, max(ms) AS longest_ms
 FROM timed GROUP BY race_id, driver_id"""
+
+ONE_RESULT_PER_DRIVER_RACE_SQL = f"""
+WITH {RESULT_STATE_SQL}
+SELECT result_id, race_id, driver_id, constructor_id, number, grid, position, position_text, position_order,
+       points, laps, time, milliseconds, fastest_lap, rank, fastest_lap_time, fastest_lap_speed,
+       batch_date AS ingestion_date
+FROM result_state"""

@@ -3,7 +3,7 @@
 import pytest
 
 from paddock import entrypoints as E
-from paddock.oracles import oracle_sql
+from paddock.oracles import oracle_sql, oracle_sql_except_load_time
 
 from .compare import assert_same, duckdb_result
 from .conftest import data_dir
@@ -16,3 +16,12 @@ def test_query_matches_sql(spark, name, scale):
     got = getattr(E, name)(spark, folder)
     expected = duckdb_result(oracle_sql()[name], folder)
     assert_same(got, expected)
+
+
+@pytest.mark.parametrize("name", sorted(oracle_sql_except_load_time()))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_query_matches_sql_except_load_time(spark, name, scale):
+    folder = data_dir(scale)
+    got = getattr(E, name)(spark, folder).drop("ingestion_timestamp")
+    expected = duckdb_result(oracle_sql_except_load_time()[name], folder)
+    assert_same(got, expected)

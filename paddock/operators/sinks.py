@@ -13,8 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def laid_out(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Shuffle rows to their table partitions before a partitioned write.
+
+    The REBALANCE hint lets adaptive execution pack each table partition into
+    few files and split an oversized one (a race holding a tenth of all laps)
+    over several tasks, instead of every task writing a small file into every
+    partition.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] = (), path: str | None = None):
-    w = df.write.format("parquet").mode(mode)
+    w = laid_out(df, partition_by).write.format("parquet").mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if path:

@@ -116,12 +116,19 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None
     key = "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
+    from paddock.operators.sinks import laid_out
+
+    parts = [c for c in spark.table(table).columns if c in _partition_columns(spark, table)]
     try:
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        laid_out(df.select(*spark.table(table).columns), parts).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, old)
 
 
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def upsert_table(
     spark: SparkSession,
     source: DataFrame,

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result SQL can state, keyed by query name."""
+"""Expected-result SQL (DuckDB) for the queries whose result SQL can state, keyed by query name."""
 
 from __future__ import annotations
 
@@ -21,5 +21,5 @@ def oracle_sql() -> dict[str, str]:
 
 
 def oracle_sql_except_load_time() -> dict[str, str]:
-    """Reference SQL for queries whose result is fixed except the load-time stamp column."""
+    """Expected-result SQL for queries whose result is fixed except the load-time stamp column."""
     return {"one_result_per_driver_race": A.ONE_RESULT_PER_DRIVER_RACE_SQL}

@@ -350,7 +350,7 @@ def championship_leader_by_round(progression: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, over the raw feeds registered as views by
+# Expected-result SQL (DuckDB dialect, over the raw feeds registered as views by
 # feed name). Each states what the matching function above returns and is
 # used to test it.
 # ---------------------------------------------------------------------------

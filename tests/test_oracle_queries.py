@@ -1,4 +1,4 @@
-"""Each analytics query with reference SQL matches DuckDB on the sample feeds."""
+"""Each analytics query with expected-result SQL matches DuckDB on the sample feeds."""
 
 import pytest
 

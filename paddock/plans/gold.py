@@ -51,19 +51,26 @@ SNAP = "_snap"
 def snapshot_mapping(feeds: FeedTables, fact_batches: DataFrame, through: str | None) -> DataFrame:
     """For every fact batch date ``b``: the snapshot date of each dimension feed in force at ``b``.
 
-    Columns ``b`` and ``snap_<feed>``. The table has one row per distinct batch
-    date, which the calendar bounds (at most one per day), so it is broadcast.
+    Columns ``b`` and ``snap_<feed>``. Batch dates are bounded by the calendar
+    (at most one per day), so the date lists are collected, the as-of lookup
+    is done on them, and the small mapping table is broadcast to the facts.
     """
-    out = fact_batches.select(F.col(LOAD_BATCH).alias("b")).distinct()
-    for name in SNAPSHOT_FEEDS:
-        snaps = feeds.through(name, through).select(F.col(BATCH_COL).alias("d")).distinct()
-        dates = out.select(F.col("b").alias("d"), F.lit(None).cast("string").alias("s")).unionByName(
-            snaps.select("d", F.col("d").alias("s"))
-        )
-        w = Window.orderBy(F.col("d"), F.col("s").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-        asof = dates.select("d", F.last("s", ignorenulls=True).over(w).alias(f"snap_{name}")).dropDuplicates(["d"])
-        out = out.join(asof.withColumnRenamed("d", "b"), "b", "left")
-    return out
+    import bisect
+
+    facts = sorted(r[0] for r in fact_batches.select(LOAD_BATCH).distinct().collect() if r[0] is not None)
+    snaps = {
+        name: sorted(r[0] for r in feeds.through(name, through).select(BATCH_COL).distinct().collect())
+        for name in SNAPSHOT_FEEDS
+    }
+    rows = []
+    for b in facts:
+        row = [b]
+        for name in SNAPSHOT_FEEDS:
+            i = bisect.bisect_right(snaps[name], b)
+            row.append(snaps[name][i - 1] if i else None)
+        rows.append(tuple(row))
+    schema = "b STRING, " + ", ".join(f"snap_{n} STRING" for n in SNAPSHOT_FEEDS)
+    return fact_batches.sparkSession.createDataFrame(rows, schema)
 
 
 def dimension_snapshots(feeds: FeedTables, name: str, through: str | None, now: str | None = None) -> DataFrame:

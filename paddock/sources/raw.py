@@ -52,10 +52,12 @@ class FeedTables:
 
     def batch_list(self) -> list[str]:
         """Sorted landing batch dates. Bounded by the calendar (one per day at most)."""
-        return sorted(r[0] for r in self.batch_dates().collect())
+        if "_batches" not in self.__dict__:
+            self.__dict__["_batches"] = sorted(r[0] for r in self.batch_dates().collect())
+        return list(self.__dict__["_batches"])
 
     def last_batch(self) -> str:
-        return self.batch_dates().agg(F.max(BATCH_COL)).first()[0]
+        return self.batch_list()[-1]
 
 
 def feed_tables(spark: SparkSession, root: str) -> FeedTables:

@@ -30,12 +30,17 @@ def _fresh_warehouse(spark: SparkSession, label: str) -> W.Warehouse:
     return W.Warehouse(spark, scratch_path(spark, label))
 
 
+def _read_back(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Read a written table's files with its catalog schema (partition values keep their types)."""
+    return spark.read.schema(spark.table(table).schema).parquet(path)
+
+
 def _materialise(spark: SparkSession, feeds: FeedTables, layer: str, name: str, through: str) -> DataFrame:
     """Write one table's state after ``through`` into a fresh warehouse and read it back."""
     wh = _fresh_warehouse(spark, f"{layer}-{name}")
     wh.create_layers()
     W.backfill(wh, feeds, through, tables=[(layer, name)])
-    return spark.read.parquet(wh.path(layer, name))
+    return _read_back(spark, wh.table(layer, name), wh.path(layer, name))
 
 
 def _table_job(layer: str, name: str, columns: list[str]):
@@ -80,7 +85,8 @@ def driver_standings_season(spark: SparkSession, root: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "season-standings")
     wh.create_layers()
     create_table(out, wh.table("gold", "drivers_standings_season"), ["race_year"], wh.path("gold", "drivers_standings_season"))
-    return spark.read.parquet(wh.path("gold", "drivers_standings_season")).select(*G.DRIVER_STANDINGS_COLUMNS)
+    return _read_back(spark, wh.table("gold", "drivers_standings_season"),
+                      wh.path("gold", "drivers_standings_season")).select(*G.DRIVER_STANDINGS_COLUMNS)
 
 
 def constructor_standings_season(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +98,7 @@ def constructor_standings_season(spark: SparkSession, root: str) -> DataFrame:
     wh.create_layers()
     name = "constructor_standings_season"
     create_table(out, wh.table("gold", name), ["race_year"], wh.path("gold", name))
-    return spark.read.parquet(wh.path("gold", name)).select(*G.CONSTRUCTOR_STANDINGS_COLUMNS)
+    return _read_back(spark, wh.table("gold", name), wh.path("gold", name)).select(*G.CONSTRUCTOR_STANDINGS_COLUMNS)
 
 
 def standings_newest_first(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +282,7 @@ def _history_job(name: str):
         wh.create_layers()
         table = f"{name}_history"
         create_table(hist, wh.table("silver", table), path=wh.path("silver", table))
-        return spark.read.parquet(wh.path("silver", table))
+        return _read_back(spark, wh.table("silver", table), wh.path("silver", table))
 
     job.__name__ = f"{name}_history"
     job.__doc__ = f"Type-2 history of {name}, rebuilt from the raw snapshots and written as silver.{name}_history."
@@ -303,7 +309,7 @@ def results_feed_validation(spark: SparkSession, root: str, batch: str | None =
 
     create_table(to_bronze("results", good), wh.table("bronze", "results"), ["ingestion_date"], wh.path("bronze", "results"))
     create_table(bad, wh.table("bronze", "results_quarantine"), path=wh.path("bronze", "results_quarantine"))
-    return spark.read.parquet(wh.path("bronze", "results_quarantine"))
+    return _read_back(spark, wh.table("bronze", "results_quarantine"), wh.path("bronze", "results_quarantine"))
 
 
 # ---------------------------------------------------------------------------
@@ -432,7 +438,7 @@ def stream_lap_times_upsert(spark: SparkSession, root: str) -> DataFrame:
     spark.sql("CREATE DATABASE IF NOT EXISTS silver")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     S.run_to_end(S.upsert_stream(spark, "lap_times", root, table, path, ckpt, glob="lap_times.parquet"))
-    return spark.read.parquet(path).select(*SILVER_COLUMNS["lap_times"])
+    return _read_back(spark, table, path).select(*SILVER_COLUMNS["lap_times"])
 
 
 def stream_results_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -442,7 +448,7 @@ def stream_results_upsert(spark: SparkSession, root: str) -> DataFrame:
     spark.sql("CREATE DATABASE IF NOT EXISTS silver")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     S.run_to_end(S.upsert_stream(spark, "results", root, table, path, ckpt, glob="results.parquet"))
-    return spark.read.parquet(path).select(*SILVER_COLUMNS["results"])
+    return _read_back(spark, table, path).select(*SILVER_COLUMNS["results"])
 
 
 def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -452,7 +458,7 @@ def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
     spark.sql("CREATE DATABASE IF NOT EXISTS gold")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     S.run_to_end(S.latest_positions_stream(spark, root, table, path, ckpt, glob="lap_times.parquet"))
-    return spark.read.parquet(path).select("race_id", "driver_id", "last_lap", "position", "milliseconds")
+    return _read_back(spark, table, path).select("race_id", "driver_id", "last_lap", "position", "milliseconds")
 
 
 def stream_fastest_lap_records(spark: SparkSession, root: str) -> DataFrame:
@@ -472,8 +478,8 @@ def stream_fastest_lap_records(spark: SparkSession, root: str) -> DataFrame:
     hook = S.refresh_by_race(records, f"{base}/records", state, compute)
     S.run_to_end(S.upsert_stream(spark, "lap_times", root, state, f"{base}/state", f"{base}/_checkpoint",
                                  after_batch=hook, glob="lap_times.parquet"))
-    return spark.read.parquet(f"{base}/records").select("race_id", "lap", "driver_id", "milliseconds",
-                                                        "previous_best_ms")
+    return _read_back(spark, records, f"{base}/records").select(
+        "race_id", "lap", "driver_id", "milliseconds", "previous_best_ms")
 
 
 def live_standings_of(results_state: DataFrame, races: DataFrame) -> DataFrame:
@@ -503,7 +509,8 @@ def stream_live_standings(spark: SparkSession, root: str) -> DataFrame:
                              lambda rows: live_standings_of(rows, races))
     S.run_to_end(S.upsert_stream(spark, "results", root, state, f"{base}/state", f"{base}/_checkpoint",
                                  after_batch=hook, glob="results.parquet"))
-    return spark.read.parquet(f"{base}/standings").select("race_year", "driver_id", "races", "points", "wins", "rank")
+    return _read_back(spark, standings, f"{base}/standings").select(
+        "race_year", "driver_id", "races", "points", "wins", "rank")
 
 
 # ---------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from paddock.plans import analytics as A
+from paddock.plans import reports as R
 
 
 def oracle_sql() -> dict[str, str]:
@@ -17,6 +18,18 @@ def oracle_sql() -> dict[str, str]:
         "circuit_lap_records": A.CIRCUIT_LAP_RECORDS_SQL,
         "driver_career_summary": A.DRIVER_CAREER_SUMMARY_SQL,
         "pit_stop_summary": A.PIT_STOP_SUMMARY_SQL,
+        "lap_position_changes": A.LAP_POSITION_CHANGES_SQL,
+        "gap_to_leader": A.GAP_TO_LEADER_SQL,
+        "teammate_head_to_head": A.TEAMMATE_HEAD_TO_HEAD_SQL,
+        "qualifying_best_times": A.QUALIFYING_BEST_TIMES_SQL,
+        "race_time_reconciliation": A.RACE_TIME_RECONCILIATION_SQL,
+        "season_calendar": A.SEASON_CALENDAR_SQL,
+        "championship_progression": A.CHAMPIONSHIP_PROGRESSION_SQL,
+        "points_rescore": A.POINTS_RESCORE_SQL,
+        "constructor_pit_performance": A.CONSTRUCTOR_PIT_PERFORMANCE_SQL,
+        "stint_summary": A.STINT_SUMMARY_SQL,
+        "orphan_fact_report": R.ORPHAN_FACT_REPORT_SQL,
+        "late_arrival_report": R.LATE_ARRIVAL_REPORT_SQL,
     }
 
 

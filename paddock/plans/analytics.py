@@ -509,3 +509,137 @@ SELECT result_id, race_id, driver_id, constructor_id, number, grid, position, po
        points, laps, time, milliseconds, fastest_lap, rank, fastest_lap_time, fastest_lap_speed,
        batch_date AS ingestion_date
 FROM result_state"""
+
+LAP_POSITION_CHANGES_SQL = f"""
+WITH {LAP_STATE_SQL},
+p AS (
+  SELECT race_id, driver_id, lap, position,
+         lag(lap) OVER (PARTITION BY race_id, driver_id ORDER BY lap) AS pl,
+         lag(position) OVER (PARTITION BY race_id, driver_id ORDER BY lap) AS pp
+  FROM lap_state)
+SELECT race_id, driver_id,
+       count(*) FILTER (WHERE pl = lap - 1 AND position IS NOT NULL AND pp IS NOT NULL) AS pairs,
+       CAST(coalesce(sum(greatest(pp - position, 0))
+            FILTER (WHERE pl = lap - 1 AND position IS NOT NULL AND pp IS NOT NULL), 0) AS BIGINT) AS places_gained,
+       CAST(coalesce(sum(greatest(position - pp, 0))
+            FILTER (WHERE pl = lap - 1 AND position IS NOT NULL AND pp IS NOT NULL), 0) AS BIGINT) AS places_lost
+FROM p GROUP BY race_id, driver_id"""
+
+GAP_TO_LEADER_SQL = f"""
+WITH {LAP_STATE_SQL},
+e AS (
+  SELECT race_id, driver_id, lap,
+         sum(CASE WHEN lap >= 1 THEN CAST(milliseconds AS BIGINT) END) OVER w AS elapsed_ms,
+         sum(CASE WHEN lap >= 1 AND milliseconds IS NOT NULL THEN 1 ELSE 0 END) OVER w AS timed
+  FROM lap_state
+  WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+d AS (SELECT * FROM e WHERE lap >= 1 AND timed = lap)
+SELECT race_id, driver_id, lap, CAST(elapsed_ms AS BIGINT) AS elapsed_ms,
+       CAST(elapsed_ms - min(elapsed_ms) OVER (PARTITION BY race_id, lap) AS BIGINT) AS gap_ms
+FROM d"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = f"""
+WITH {RESULT_STATE_SQL}, {RACE_STATE_SQL},
+r AS (SELECT * FROM result_state JOIN race_state USING (race_id) WHERE constructor_id IS NOT NULL)
+SELECT a.race_year, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*) AS races,
+       count(*) FILTER (WHERE a.position_order IS NOT NULL
+                        AND (b.position_order IS NULL OR a.position_order < b.position_order)) AS a_ahead,
+       count(*) FILTER (WHERE b.position_order IS NOT NULL
+                        AND (a.position_order IS NULL OR b.position_order < a.position_order)) AS b_ahead
+FROM r a JOIN r b ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id < b.driver_id
+GROUP BY a.race_year, a.constructor_id, a.driver_id, b.driver_id"""
+
+#: 'm:ss.sss' text (blanks trimmed) in ms, else NULL; used for the three session times.
+_SESSION_MS = """CASE WHEN regexp_full_match(trim({c}), '\\d+:\\d{{2}}\\.\\d{{3}}')
+  THEN CAST(CAST(split_part(trim({c}), ':', 1) AS BIGINT) * 60000
+            + CAST(substr(split_part(trim({c}), ':', 2), 1, 2) AS BIGINT) * 1000
+            + CAST(substr(split_part(trim({c}), ':', 2), 4, 3) AS BIGINT) AS INTEGER) END"""
+
+QUALIFYING_BEST_TIMES_SQL = f"""
+WITH q AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY qualifyId, raceId ORDER BY batch_date DESC,
+      driverId ASC NULLS FIRST, constructorId ASC NULLS FIRST, number ASC NULLS FIRST, position ASC NULLS FIRST,
+      q1 ASC NULLS FIRST, q2 ASC NULLS FIRST, q3 ASC NULLS FIRST) AS rn
+    FROM qualifying WHERE qualifyId IS NOT NULL AND raceId IS NOT NULL) WHERE rn = 1),
+t AS (
+  SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, position,
+         {_SESSION_MS.format(c="q1")} AS q1_ms, {_SESSION_MS.format(c="q2")} AS q2_ms,
+         {_SESSION_MS.format(c="q3")} AS q3_ms
+  FROM q)
+SELECT *, least(q1_ms, q2_ms, q3_ms) AS best_ms FROM t"""
+
+RACE_TIME_RECONCILIATION_SQL = f"""
+WITH {RESULT_STATE_SQL}, {LAP_STATE_SQL},
+per_car AS (SELECT race_id, driver_id, count(*) AS n, sum(CAST(milliseconds AS BIGINT)) AS s
+            FROM lap_state GROUP BY race_id, driver_id)
+SELECT r.race_id, r.driver_id, r.milliseconds AS result_ms, r.laps AS result_laps,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS laps_found, CAST(coalesce(p.s, 0) AS BIGINT) AS lap_sum_ms,
+       CAST(r.milliseconds - coalesce(p.s, 0) AS BIGINT) AS diff_ms,
+       coalesce(coalesce(p.n, 0) = r.laps AND r.milliseconds - coalesce(p.s, 0) = 0, false) AS consistent
+FROM result_state r LEFT JOIN per_car p USING (race_id, driver_id)
+WHERE r.milliseconds IS NOT NULL"""
+
+SEASON_CALENDAR_SQL = f"""
+WITH {RACE_STATE_SQL},
+circuit_snapshot AS (
+  SELECT DISTINCT circuitId AS circuit_id, circuitRef, name, location, country, lat, lng, alt
+  FROM circuits WHERE batch_date = (SELECT max(batch_date) FROM circuits)),
+circuit_state AS (
+  SELECT * FROM circuit_snapshot WHERE circuit_id IN (
+    SELECT circuit_id FROM circuit_snapshot GROUP BY circuit_id HAVING count(*) = 1))
+SELECT r.race_id, r.race_year, r.round, r.date AS race_date, r.name AS race_name,
+       try_strptime(strftime(r.date, '%Y-%m-%d') || ' ' || r.time, '%Y-%m-%d %H:%M:%S') AS start_time,
+       c.name AS circuit_name, c.country
+FROM race_state r LEFT JOIN circuit_state c ON r.circuit_id = c.circuit_id"""
+
+CHAMPIONSHIP_PROGRESSION_SQL = f"""
+WITH {RESULT_STATE_SQL}, {RACE_STATE_SQL}
+SELECT race_year, driver_id, race_id, date AS race_date, CAST(coalesce(points, 0) AS FLOAT) AS points,
+       sum(coalesce(CAST(points AS DOUBLE), 0)) OVER (PARTITION BY race_year, driver_id ORDER BY date, race_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM result_state JOIN race_state USING (race_id) WHERE date IS NOT NULL"""
+
+POINTS_RESCORE_SQL = f"""
+WITH {RESULT_STATE_SQL}, {RACE_STATE_SQL},
+t AS (
+  SELECT race_year, driver_id,
+         CAST(sum(CASE position WHEN 1 THEN 10 WHEN 2 THEN 8 WHEN 3 THEN 6 WHEN 4 THEN 5 WHEN 5 THEN 4
+                                WHEN 6 THEN 3 WHEN 7 THEN 2 WHEN 8 THEN 1 ELSE 0 END) AS DOUBLE) AS rescored_points
+  FROM result_state JOIN race_state USING (race_id) GROUP BY race_year, driver_id)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY rescored_points DESC) AS INTEGER) AS rank FROM t"""
+
+CONSTRUCTOR_PIT_PERFORMANCE_SQL = f"""
+WITH {STOP_STATE_SQL}, {RESULT_STATE_SQL}, {RACE_STATE_SQL},
+timed AS (
+  SELECT race_id, driver_id, coalesce(CAST(milliseconds AS BIGINT), CASE
+    WHEN regexp_full_match(trim(duration), '\\d+(\\.\\d+)?')
+      THEN CAST(round(CAST(trim(duration) AS DECIMAL(24,6)) * 1000) AS BIGINT)
+    WHEN regexp_full_match(trim(duration), '\\d+:\\d{{1,2}}(\\.\\d+)?')
+      THEN CAST(round((CAST(split_part(trim(duration), ':', 1) AS DECIMAL(24,6)) * 60
+                       + CAST(split_part(trim(duration), ':', 2) AS DECIMAL(24,6))) * 1000) AS BIGINT)
+    END) AS ms
+  FROM stop_state)
+SELECT race_year, constructor_id, count(*) AS stops, avg(ms) AS mean_ms, quantile_cont(ms, 0.5) AS median_ms
+FROM timed JOIN result_state USING (race_id, driver_id) JOIN race_state USING (race_id)
+WHERE ms IS NOT NULL AND constructor_id IS NOT NULL
+GROUP BY race_year, constructor_id"""
+
+STINT_SUMMARY_SQL = f"""
+WITH {LAP_STATE_SQL}, {STOP_STATE_SQL},
+s AS (SELECT DISTINCT race_id, driver_id, lap FROM stop_state WHERE lap IS NOT NULL),
+mx AS (SELECT race_id, driver_id, max(lap) AS mx FROM lap_state GROUP BY race_id, driver_id),
+l AS (
+  SELECT l.race_id, l.driver_id, l.lap, l.milliseconds,
+         (SELECT count(*) FROM s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND s.lap < l.lap) + 1
+           AS stint,
+         (SELECT max(s.lap) FROM s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND s.lap < l.lap)
+           AS prev_stop,
+         (SELECT min(s.lap) FROM s WHERE s.race_id = l.race_id AND s.driver_id = l.driver_id AND s.lap >= l.lap)
+           AS next_stop
+  FROM lap_state l WHERE l.lap >= 1)
+SELECT race_id, driver_id, CAST(stint AS INTEGER) AS stint, CAST(coalesce(prev_stop + 1, 1) AS INTEGER) AS first_lap,
+       CAST(least(coalesce(next_stop, mx), mx) AS INTEGER) AS last_lap, count(*) AS laps,
+       avg(milliseconds) AS mean_lap_ms
+FROM l JOIN mx USING (race_id, driver_id)
+GROUP BY race_id, driver_id, stint, coalesce(prev_stop + 1, 1), least(coalesce(next_stop, mx), mx)"""

@@ -44,7 +44,8 @@ def circuits(feeds: FeedTables, through: str | None = None) -> DataFrame:
     """Current circuits, ids with two differing rows left out."""
     from paddock.operators.dedup import unambiguous
 
-    return unambiguous(snapshot_state(feeds, "circuits", through).drop("ingestion_timestamp"), ["circuit_id"])
+    rows = snapshot_state(feeds, "circuits", through).drop("ingestion_timestamp")
+    return unambiguous(rows.where(F.col("circuit_id").isNotNull()), ["circuit_id"])
 
 
 def with_race(df: DataFrame, races_df: DataFrame, *cols: str) -> DataFrame:

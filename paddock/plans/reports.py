@@ -285,3 +285,33 @@ def dimension_change_report(feeds: FeedTables) -> DataFrame:
             "c.attribute", "c.old_value", "c.new_value",
         ))
     return _union(frames)
+
+
+# ---------------------------------------------------------------------------
+# Expected-result SQL (DuckDB dialect, raw feeds registered as views by name)
+# ---------------------------------------------------------------------------
+
+ORPHAN_FACT_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       CAST(coalesce(sum(CASE WHEN f.{c} IS NOT NULL AND k.id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS orphan_rows,
+       count(DISTINCT CASE WHEN f.{c} IS NOT NULL AND k.id IS NULL THEN f.{c} END) AS orphan_ids,
+       CAST(coalesce(sum(CASE WHEN f.{c} IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS null_rows
+FROM {t} f LEFT JOIN (SELECT DISTINCT {rc} AS id FROM {r} WHERE {rc} IS NOT NULL) k ON f.{c} = k.id"""
+    for t, c, r, rc in ORPHAN_CHECKS
+)
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH lr AS (SELECT raceId, date, batch_date, max(batch_date) OVER (PARTITION BY raceId) AS mb FROM races),
+dates AS (
+  SELECT raceId, min(date) AS race_date FROM lr WHERE batch_date = mb AND raceId IS NOT NULL GROUP BY raceId
+  HAVING min(date) IS NOT NULL AND min(date) = max(date)),
+facts AS (
+  SELECT 'results' AS t, raceId, batch_date FROM results
+  UNION ALL SELECT 'lap_times', raceId, batch_date FROM lap_times
+  UNION ALL SELECT 'pit_stops', raceId, batch_date FROM pit_stops
+  UNION ALL SELECT 'qualifying', raceId, batch_date FROM qualifying)
+SELECT t AS table_name, raceId AS race_id, batch_date, race_date, count(*) AS late_rows,
+       CAST(date_diff('day', race_date, CAST(batch_date AS DATE)) AS INTEGER) AS days_late
+FROM facts JOIN dates USING (raceId)
+WHERE CAST(batch_date AS DATE) > race_date
+GROUP BY t, raceId, batch_date, race_date"""

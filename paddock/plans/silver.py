@@ -74,8 +74,8 @@ def silver_state(feeds: FeedTables, name: str, through: str | None = None, now:
 
 
 def unique_races(races: DataFrame) -> DataFrame:
-    """Conformed races minus race ids that have two differing rows (ambiguous calendar entries)."""
-    return unambiguous(races.drop(LOAD_TS), ["race_id"])
+    """Conformed races with an id, minus ids that have two differing rows (ambiguous calendar entries)."""
+    return unambiguous(races.drop(LOAD_TS).where(F.col("race_id").isNotNull()), ["race_id"])
 
 
 def one_result_per_driver_race(results: DataFrame) -> DataFrame:

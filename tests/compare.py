@@ -1,5 +1,6 @@
 """Helpers to compare a Spark result with a DuckDB result, order-insensitively."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -23,6 +24,8 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(v, (dt.date, pd.Timestamp)):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, float):
         return round(v, 6)
     if hasattr(v, "item"):

@@ -8,6 +8,7 @@ under its database's location.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,14 +17,32 @@ from pyspark.sql import types as T
 def laid_out(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Shuffle rows to their table partitions before a partitioned write.
 
-    The REBALANCE hint lets adaptive execution pack each table partition into
-    few files and split an oversized one (a race holding a tenth of all laps)
-    over several tasks, instead of every task writing a small file into every
-    partition.
+    The REBALANCE hint sends each table partition to one task (so it gets few
+    files) and lets adaptive execution split an oversized one (a race holding a
+    tenth of all laps) over several tasks, instead of every task writing a
+    small file into every partition. Use inside :func:`spread_writes`.
     """
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+@contextmanager
+def spread_writes(spark: SparkSession):
+    """Keep a partitioned write's shuffle at full width.
+
+    Adaptive execution would merge small shuffle partitions into one task,
+    which then creates every partition folder of the table by itself; with
+    thousands of partitions that serial file creation dominates. Skewed
+    partitions are still split.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] = (), path: str | None = None):
     w = laid_out(df, partition_by).write.format("parquet").mode(mode)
     if partition_by:
@@ -37,7 +56,8 @@ def create_table(
     df: DataFrame, table: str, partition_by: Sequence[str] = (), path: str | None = None
 ) -> None:
     """Create (or replace) ``table`` with the rows of ``df``."""
-    _writer(df, "overwrite", partition_by, path).saveAsTable(table)
+    with spread_writes(df.sparkSession):
+        _writer(df, "overwrite", partition_by, path).saveAsTable(table)
 
 
 def overwrite_table(
@@ -55,7 +75,8 @@ def append_table(
     if spark.catalog.tableExists(table):
         df.select(*spark.table(table).columns).write.insertInto(table)
     else:
-        _writer(df, "append", partition_by, path).saveAsTable(table)
+        with spread_writes(spark):
+            _writer(df, "append", partition_by, path).saveAsTable(table)
 
 
 def add_missing_columns(spark: SparkSession, df: DataFrame, table: str) -> None:
@@ -79,7 +100,7 @@ def replace_partition_rows(
 
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
-        _writer(df, "overwrite", partition_by, path).saveAsTable(table)
+        create_table(df, table, partition_by, path)
         return
     if evolve:
         add_missing_columns(spark, df, table)

@@ -116,11 +116,12 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None
     key = "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
-    from paddock.operators.sinks import laid_out
+    from paddock.operators.sinks import laid_out, spread_writes
 
     parts = [c for c in spark.table(table).columns if c in _partition_columns(spark, table)]
     try:
-        laid_out(df.select(*spark.table(table).columns), parts).write.insertInto(table, overwrite=True)
+        with spread_writes(spark):
+            laid_out(df.select(*spark.table(table).columns), parts).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, old)
 

@@ -1,7 +1,7 @@
 """Keyed merges ("upserts") on plain Parquet tables.
 
 ``upsert_all`` and ``upsert_columns`` are pure DataFrame functions with the
-contract of a MERGE that updates matched rows and inserts unmatched ones:
+semantics of a MERGE that updates matched rows and inserts unmatched ones:
 
 * keys compare with ``=``, so a NULL key part never matches and such a source
   row is inserted on every run;

@@ -30,6 +30,8 @@ def oracle_sql() -> dict[str, str]:
         "stint_summary": A.STINT_SUMMARY_SQL,
         "orphan_fact_report": R.ORPHAN_FACT_REPORT_SQL,
         "late_arrival_report": R.LATE_ARRIVAL_REPORT_SQL,
+        "championship_leader_by_round": A.CHAMPIONSHIP_LEADER_BY_ROUND_SQL,
+        "duplicate_delivery_report": R.DUPLICATE_DELIVERY_REPORT_SQL,
     }
 
 

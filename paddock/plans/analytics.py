@@ -643,3 +643,22 @@ SELECT race_id, driver_id, CAST(stint AS INTEGER) AS stint, CAST(coalesce(prev_s
        avg(milliseconds) AS mean_lap_ms
 FROM l JOIN mx USING (race_id, driver_id)
 GROUP BY race_id, driver_id, stint, coalesce(prev_stop + 1, 1), least(coalesce(next_stop, mx), mx)"""
+
+CHAMPIONSHIP_LEADER_BY_ROUND_SQL = f"""
+WITH {RESULT_STATE_SQL}, {RACE_STATE_SQL},
+prog AS (
+  SELECT race_year, driver_id, race_id, date AS race_date,
+         sum(coalesce(CAST(points AS DOUBLE), 0)) OVER (PARTITION BY race_year, driver_id ORDER BY date, race_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+  FROM result_state JOIN race_state USING (race_id) WHERE date IS NOT NULL),
+dates AS (SELECT DISTINCT race_year, race_date FROM prog),
+cur AS (
+  SELECT d.race_year, d.race_date, p.driver_id,
+         arg_max(p.cumulative_points, (p.race_date, p.race_id)) AS total
+  FROM dates d JOIN prog p ON p.race_year = d.race_year AND p.race_date <= d.race_date
+  GROUP BY d.race_year, d.race_date, p.driver_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY race_year, race_date ORDER BY total DESC, driver_id ASC) AS rn FROM cur)
+SELECT a.race_year, a.race_date, a.driver_id AS leader_id, a.total AS leader_points, a.total - b.total AS margin
+FROM ranked a LEFT JOIN ranked b ON a.race_year = b.race_year AND a.race_date = b.race_date AND b.rn = 2
+WHERE a.rn = 1"""

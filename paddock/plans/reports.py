@@ -315,3 +315,28 @@ SELECT t AS table_name, raceId AS race_id, batch_date, race_date, count(*) AS la
 FROM facts JOIN dates USING (raceId)
 WHERE CAST(batch_date AS DATE) > race_date
 GROUP BY t, raceId, batch_date, race_date"""
+
+
+def _null_key(keys) -> str:
+    return " OR ".join(f"{k} IS NULL" for k in keys)
+
+
+DUPLICATE_DELIVERY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, b.batch_date, b.row_count, b.row_count - d.n AS exact_repeats,
+       b.row_count - coalesce(k.n, 0) - b.null_key_rows AS key_repeats, b.null_key_rows,
+       coalesce(rd.n, 0) AS redelivered_keys
+FROM (SELECT batch_date, count(*) AS row_count, count(*) FILTER (WHERE {_null_key(FEEDS[name].raw_keys)}) AS null_key_rows
+      FROM {name} GROUP BY batch_date) b
+JOIN (SELECT batch_date, count(*) AS n FROM (SELECT DISTINCT * FROM {name}) GROUP BY batch_date) d USING (batch_date)
+LEFT JOIN (SELECT batch_date, count(*) AS n FROM (
+             SELECT DISTINCT batch_date, {", ".join(FEEDS[name].raw_keys)} FROM {name}
+             WHERE NOT ({_null_key(FEEDS[name].raw_keys)})) GROUP BY batch_date) k USING (batch_date)
+LEFT JOIN (SELECT x.batch_date, count(*) AS n FROM (
+             SELECT DISTINCT batch_date, {", ".join(FEEDS[name].raw_keys)} FROM {name}
+             WHERE NOT ({_null_key(FEEDS[name].raw_keys)})) x
+           JOIN (SELECT {", ".join(FEEDS[name].raw_keys)}, min(batch_date) AS first_seen FROM {name}
+                 WHERE NOT ({_null_key(FEEDS[name].raw_keys)}) GROUP BY ALL) f
+             USING ({", ".join(FEEDS[name].raw_keys)})
+           WHERE x.batch_date > f.first_seen GROUP BY x.batch_date) rd USING (batch_date)"""
+    for name in FEED_ORDER
+)

@@ -32,6 +32,9 @@ def oracle_sql() -> dict[str, str]:
         "late_arrival_report": R.LATE_ARRIVAL_REPORT_SQL,
         "championship_leader_by_round": A.CHAMPIONSHIP_LEADER_BY_ROUND_SQL,
         "duplicate_delivery_report": R.DUPLICATE_DELIVERY_REPORT_SQL,
+        "circuits_history": R.CIRCUITS_HISTORY_SQL,
+        "constructors_history": R.CONSTRUCTORS_HISTORY_SQL,
+        "drivers_history": R.DRIVERS_HISTORY_SQL,
     }
 
 

@@ -340,3 +340,41 @@ LEFT JOIN (SELECT x.batch_date, count(*) AS n FROM (
            WHERE x.batch_date > f.first_seen GROUP BY x.batch_date) rd USING (batch_date)"""
     for name in FEED_ORDER
 )
+
+
+def _history_sql(feed: str) -> str:
+    """Type-2 history of one dimension feed (DuckDB), in conformed names."""
+    raw_id, raw_attrs = CHANGE_ATTRIBUTES[feed]
+    out_id = HISTORY_ID[feed]
+    out_attrs = HISTORY_ATTRIBUTES[feed]
+    if feed == "drivers":
+        select = ("code, dob, driverRef AS driver_ref, name.forename || ' ' || name.surname AS name, "
+                  "nationality, number")
+    elif feed == "circuits":
+        select = ("circuitRef AS circuit_ref, name, location, country AS race_country, lat AS latitude, "
+                  "lng AS longitude, alt")
+    else:
+        select = "constructorRef AS constructor_ref, name, nationality"
+    same = " AND ".join(f"(lag({a}) OVER w IS NOT DISTINCT FROM {a})" for a in out_attrs)
+    cols = ", ".join(f"g.{a}" for a in out_attrs)
+    return f"""
+WITH seq AS (SELECT batch_date, row_number() OVER (ORDER BY batch_date) AS s FROM (SELECT DISTINCT batch_date FROM {feed})),
+v AS (SELECT DISTINCT {raw_id} AS id, batch_date, {select} FROM {feed} WHERE {raw_id} IS NOT NULL),
+single AS (
+  SELECT v.*, seq.s FROM v
+  JOIN (SELECT id, batch_date FROM v GROUP BY id, batch_date HAVING count(*) = 1) u USING (id, batch_date)
+  JOIN seq USING (batch_date)),
+marked AS (
+  SELECT *, CASE WHEN lag(s) OVER w = s - 1 AND {same} THEN 0 ELSE 1 END AS start
+  FROM single WINDOW w AS (PARTITION BY id ORDER BY s)),
+grp AS (SELECT *, sum(start) OVER (PARTITION BY id ORDER BY s ROWS UNBOUNDED PRECEDING) AS g FROM marked),
+spans AS (SELECT id, g, min(s) AS first_s, max(s) AS last_s FROM grp GROUP BY id, g)
+SELECT sp.id AS {out_id}, {cols}, g.batch_date AS valid_from, nx.batch_date AS valid_to,
+       nx.batch_date IS NULL AS is_current
+FROM spans sp JOIN grp g ON g.id = sp.id AND g.s = sp.first_s
+LEFT JOIN seq nx ON nx.s = sp.last_s + 1"""
+
+
+CIRCUITS_HISTORY_SQL = _history_sql("circuits")
+CONSTRUCTORS_HISTORY_SQL = _history_sql("constructors")
+DRIVERS_HISTORY_SQL = _history_sql("drivers")

@@ -35,7 +35,7 @@ def test_quantiles_are_values_with_bounded_rank_error(spark):
         for col, p in (("p10_ms", 0.1), ("p50_ms", 0.5), ("p90_ms", 0.9)):
             x = q.loc[c, col]
             assert x in set(v)
-            assert abs((v <= x).mean() - p) <= 0.01 or (v < x).mean() <= p + 0.01 <= (v <= x).mean() + 0.01
+            assert (v <= x).mean() >= p - 0.01 and (v < x).mean() <= p + 0.01
 
 
 def test_frequent_statuses(spark):

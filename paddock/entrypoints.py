@@ -553,7 +553,7 @@ def elo_driver_ratings(spark: SparkSession, root: str) -> DataFrame:
 def driver_strength_pairwise(spark: SparkSession, root: str) -> DataFrame:
     """Per-season Bradley-Terry strength from who finished directly ahead of whom."""
     f = _feeds(spark, root)
-    return T.pairwise_strengths(T.adjacent_comparisons(I.results(f), I.races(f)))
+    return T.pairwise_strengths(T.adjacent_comparisons(I.results(f), I.races(f)), scratch_path(spark, "pairs"))
 
 
 def head_to_head_rank(spark: SparkSession, root: str) -> DataFrame:

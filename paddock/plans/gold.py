@@ -153,7 +153,9 @@ def latest_batch_rows(df: DataFrame, keys: tuple[str, ...], batch_col: str = LOA
 def _results_with_snapshots(feeds: FeedTables, through: str | None, now: str | None) -> DataFrame:
     rows = conform("results", to_bronze("results", feeds.through("results", through), now))
     per_batch = fact_batch_source("results", rows)
-    mapping = snapshot_mapping(feeds, per_batch, through)
+    # The mapping needs only the delivered batch dates: a pruned scan of the raw feed.
+    delivered = feeds.through("results", through).select(F.col(BATCH_COL).alias(LOAD_BATCH))
+    mapping = snapshot_mapping(feeds, delivered, through)
     return per_batch.join(F.broadcast(mapping), per_batch[LOAD_BATCH] == mapping["b"]).drop("b")
 
 

@@ -292,9 +292,7 @@ def backfill(wh: Warehouse, feeds: FeedTables, through: str, now: str | None = N
         else:
             df = table_state(feeds, layer, name, through, now)
         create_table(df, wh.table(layer, name), _layout(layer, name), wh.path(layer, name))
-    covered = sorted(
-        r[0] for r in feeds.batch_dates().where(F.col("batch_date") <= F.lit(through)).collect()
-    )
+    covered = [b for b in feeds.batch_list() if b <= through]
     rows = [(b, layer, name) for b in covered for layer, name in tables]
     if rows:
         (wh.spark.createDataFrame(rows, "batch STRING, layer STRING, table_name STRING")

@@ -243,6 +243,12 @@ def championship_leader_by_round(spark: SparkSession, root: str) -> DataFrame:
     return A.championship_leader_by_round(A.championship_progression(I.results(f), I.races(f)))
 
 
+def season_points_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver's total, position and gap to the leader after every race date of each season."""
+    f = _feeds(spark, root)
+    return A.season_points_gap(A.championship_progression(I.results(f), I.races(f)))
+
+
 # ---------------------------------------------------------------------------
 # Data-quality reports and dimension history
 # ---------------------------------------------------------------------------

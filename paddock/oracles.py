@@ -31,6 +31,7 @@ def oracle_sql() -> dict[str, str]:
         "orphan_fact_report": R.ORPHAN_FACT_REPORT_SQL,
         "late_arrival_report": R.LATE_ARRIVAL_REPORT_SQL,
         "championship_leader_by_round": A.CHAMPIONSHIP_LEADER_BY_ROUND_SQL,
+        "season_points_gap": A.SEASON_POINTS_GAP_SQL,
         "duplicate_delivery_report": R.DUPLICATE_DELIVERY_REPORT_SQL,
         "circuits_history": R.CIRCUITS_HISTORY_SQL,
         "constructors_history": R.CONSTRUCTORS_HISTORY_SQL,

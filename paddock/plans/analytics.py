@@ -316,14 +316,12 @@ def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def championship_leader_by_round(progression: DataFrame) -> DataFrame:
-    """Championship leader and margin after every race date of each season.
+def _totals_after_each_date(progression: DataFrame) -> DataFrame:
+    """(season, race date, driver) -> the driver's standing total after that date.
 
-    Each driver's standing total is carried forward from their latest row to
-    every later race date of the season (the season's dates are few, bounded
-    by the calendar, and shipped as a broadcast array). Leader and runner-up
-    come from partial aggregates per (season, date), never from one sorted
-    partition of the whole season.
+    Each driver's total is carried forward from their latest row to every
+    later race date of the season (the season's dates are few, bounded by the
+    calendar, and shipped as a broadcast array).
     """
     dates = progression.groupBy("race_year").agg(F.array_sort(F.collect_set("race_date")).alias("_dates"))
     w = Window.partitionBy("race_year", "driver_id").orderBy("race_date", "race_id")
@@ -331,11 +329,21 @@ def championship_leader_by_round(progression: DataFrame) -> DataFrame:
         Window.partitionBy("race_year", "driver_id", "race_date").orderBy(F.col("race_id").desc())
     )).where(F.col("_rn") == 1)
     nxt = last_of_day.withColumn("_next", F.lead("race_date").over(w))
-    spans = nxt.join(F.broadcast(dates), "race_year").select(
+    return nxt.join(F.broadcast(dates), "race_year").select(
         "race_year", "driver_id", "cumulative_points",
         F.explode(F.filter("_dates", lambda d: (d >= F.col("race_date")) & (
             F.col("_next").isNull() | (d < F.col("_next"))))).alias("race_date"),
     )
+
+
+def championship_leader_by_round(progression: DataFrame) -> DataFrame:
+    """Championship leader and margin after every race date of each season.
+
+    Leader and runner-up come from partial aggregates per (season, date) over
+    the carried-forward totals, never from one sorted partition of the whole
+    season.
+    """
+    spans = _totals_after_each_date(progression)
     lead = spans.groupBy("race_year", "race_date").agg(
         F.max(F.struct(F.col("cumulative_points"), (-F.col("driver_id")).alias("neg_id"))).alias("_l"),
     ).select("race_year", "race_date", F.col("_l.cumulative_points").alias("leader_points"),
@@ -349,6 +357,24 @@ def championship_leader_by_round(progression: DataFrame) -> DataFrame:
     )
 
 
+def season_points_gap(progression: DataFrame) -> DataFrame:
+    """Every driver's standing after every race date of the season: total so far, championship
+    position (shared on equal points) and points behind the leader -- a long table for charts.
+
+    Totals are carried forward to dates a driver did not race; the leader's
+    total is a partial max per (season, date), joined back by broadcast (one
+    row per calendar date); positions come from counts of distinct totals, not
+    from a sort of every row.
+    """
+    spans = _totals_after_each_date(progression)
+    lead = spans.groupBy("race_year", "race_date").agg(F.max("cumulative_points").alias("_lead"))
+    ranked = rank_within(spans, ["race_year", "race_date"], ["cumulative_points"], "standing")
+    return ranked.join(F.broadcast(lead), ["race_year", "race_date"]).select(
+        "race_year", "race_date", "driver_id", "cumulative_points", "standing",
+        (F.col("_lead") - F.col("cumulative_points")).alias("gap_to_leader"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect, over the raw feeds registered as views by
 # feed name). Each states what the matching function above returns and is
@@ -662,3 +688,21 @@ ranked AS (
 SELECT a.race_year, a.race_date, a.driver_id AS leader_id, a.total AS leader_points, a.total - b.total AS margin
 FROM ranked a LEFT JOIN ranked b ON a.race_year = b.race_year AND a.race_date = b.race_date AND b.rn = 2
 WHERE a.rn = 1"""
+
+SEASON_POINTS_GAP_SQL = f"""
+WITH {RESULT_STATE_SQL}, {RACE_STATE_SQL},
+prog AS (
+  SELECT race_year, driver_id, race_id, date AS race_date,
+         sum(coalesce(CAST(points AS DOUBLE), 0)) OVER (PARTITION BY race_year, driver_id ORDER BY date, race_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+  FROM result_state JOIN race_state USING (race_id) WHERE date IS NOT NULL),
+dates AS (SELECT DISTINCT race_year, race_date FROM prog),
+cur AS (
+  SELECT d.race_year, d.race_date, p.driver_id,
+         arg_max(p.cumulative_points, (p.race_date, p.race_id)) AS total
+  FROM dates d JOIN prog p ON p.race_year = d.race_year AND p.race_date <= d.race_date
+  GROUP BY d.race_year, d.race_date, p.driver_id)
+SELECT race_year, race_date, driver_id, total AS cumulative_points,
+       CAST(rank() OVER (PARTITION BY race_year, race_date ORDER BY total DESC) AS INTEGER) AS standing,
+       max(total) OVER (PARTITION BY race_year, race_date) - total AS gap_to_leader
+FROM cur"""

@@ -76,12 +76,24 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.table(layer, name))
 
     def row_counts(self) -> DataFrame:
-        """One row per table: (layer, table_name, row_count); 0 for a table never created."""
-        rows = []
-        for layer, name in ALL_TABLES:
-            n = self.read(layer, name).count() if self.exists(layer, name) else 0
-            rows.append((layer, name, n))
-        return self.spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
+        """One row per table: (layer, table_name, row_count); 0 for a table never created.
+
+        All counts run as one job (a union of per-table partial counts).
+        """
+        schema = "layer STRING, table_name STRING, row_count BIGINT"
+        counts = [
+            self.read(layer, name).agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+            for layer, name in ALL_TABLES if self.exists(layer, name)
+        ]
+        missing = [(layer, name, 0) for layer, name in ALL_TABLES if not self.exists(layer, name)]
+        out = self.spark.createDataFrame(missing, schema)
+        for c in counts:
+            out = out.unionByName(c)
+        order = {t: i for i, t in enumerate(ALL_TABLES)}
+        rows = sorted(((r["layer"], r["table_name"], r["row_count"]) for r in out.collect()),
+                      key=lambda r: order[(r[0], r[1])])
+        return self.spark.createDataFrame(rows, schema)
 
     # -- load log ---------------------------------------------------------
     def committed(self) -> DataFrame:

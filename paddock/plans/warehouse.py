@@ -282,9 +282,11 @@ def _layout(layer: str, name: str) -> list[str]:
             "constructor_standings": ["race_year"], "calculated_race_results": ["race_id"]}[name]
 
 
-def _with_standing_batch(feeds: FeedTables, name: str, through: str | None, now: str | None) -> DataFrame:
-    """Standings rows carry the batch that last wrote them (needed for idempotent reloads)."""
-    batches = G.race_results_batches(feeds, through, now)
+def _with_standing_batch(batches: DataFrame, name: str, now: str | None) -> DataFrame:
+    """Standings rows carry the batch that last wrote them (needed for idempotent reloads).
+
+    ``batches`` is what every batch published to race results.
+    """
     entrant, total, keys, cols = (
         (["driver_name", "driver_nationality"], "total_points", G.DRIVER_STANDINGS_KEYS, G.DRIVER_STANDINGS_COLUMNS)
         if name == "drivers_standings"
@@ -294,13 +296,27 @@ def _with_standing_batch(feeds: FeedTables, name: str, through: str | None, now:
     return G.latest_batch_rows(per_batch, keys).select(*cols, load_time(now).alias(LOAD_TS), LOAD_BATCH)
 
 
+_FROM_PUBLISHED = (("gold", "race_results"), ("gold", "drivers_standings"), ("gold", "constructor_standings"))
+
+
 def backfill(wh: Warehouse, feeds: FeedTables, through: str, now: str | None = None, tables=ALL_TABLES) -> None:
     """Write every table's state after ``through`` (one set-based job per table) and log the
     batches it covers as committed, so incremental loads can continue from there."""
     wh.create_layers()
+    published = None
+    shared = [t for t in tables if t in _FROM_PUBLISHED]
     for layer, name in tables:
-        if layer == "gold" and name in ("drivers_standings", "constructor_standings"):
-            df = _with_standing_batch(feeds, name, through, now)
+        if (layer, name) in _FROM_PUBLISHED:
+            if published is None:
+                published = G.race_results_batches(feeds, through, now)
+                if len(shared) > 1:
+                    # Race results and both standings derive from the same per-batch rows:
+                    # compute them once, on the session's (shared) checkpoint storage.
+                    published = published.checkpoint(eager=True)
+            if name == "race_results":
+                df = G.latest_batch_rows(published, G.RACE_RESULTS_KEYS)
+            else:
+                df = _with_standing_batch(published, name, now)
         else:
             df = table_state(feeds, layer, name, through, now)
         create_table(df, wh.table(layer, name), _layout(layer, name), wh.path(layer, name))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,11 +28,13 @@ SEQUENCE = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A blank beside other white space: there, a text can't be cut into parts that are encoded on their own.
-WIDE_SPACE = re.compile(r"\s \S|\S \s|\s\s \s?| \s")
 REMEMBERED = 400_000
 
 
+class NotApart(Exception):
+    """A blank stands beside other white space: there, a text can't be cut into parts that are encoded on their own."""
+
+
 class Encoder(dict):
     """Token ids, as little-endian 32-bit bytes, of text parts; parts seen before are looked up."""
 
@@ -43,6 +44,8 @@ class Encoder(dict):
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
     def __missing__(self, part: str) -> bytes:
+        if part[-1:].isspace() or part[:2].isspace() or part[1:2].isspace():
+            raise NotApart
         ids = np.array(self.encoding.encode_ordinary(part), "<u4").tobytes()
         if len(part) < 40:
             if len(self) >= REMEMBERED:
@@ -52,10 +55,11 @@ class Encoder(dict):
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text. A word with the blank before it is encoded on its own, as no token spans two."""
-        if WIDE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace():
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         first, *rest = text.split(" ")
-        return self[first] + b"".join([self[f" {part}"] for part in rest])
+        try:
+            return self[first] + b"".join([self[f" {part}"] for part in rest])
+        except NotApart:
+            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 def cut(docs: DataFrame, vocabulary: bytes) -> DataFrame:

@@ -7,8 +7,10 @@ which many documents share rarely count. Rare shingles index a document by thems
 ones do so in combinations of two; a document whose prefix has too many of them for that is
 indexed by each, and meets the others there.
 
-Candidates are then verified on the whole sets. As only groups are asked for, each document is
-first compared with one other of each index entry; only documents that this leaves in different
+Candidates are weighed before they are verified on the whole sets. All rare shingles with a hash in
+the lowest quarter are indexed, so two documents have no more in common than what they share
+there and what the one with fewer shingles elsewhere has left. As only groups are asked for, each document is
+first compared with a few others that stand for their index entries; only documents that this leaves in different
 groups are compared pair by pair, so a group of n copies costs about n comparisons, and no link
 between groups is lost.
 
@@ -34,8 +36,12 @@ FREQUENT_FROM = 24
 FREQUENT_SHINGLES = 1_000_000
 #: Up to so many frequent shingles in a prefix are combined.
 COMBINED = 16
-#: Entries of a frequent shingle are dealt to so many parts, of which each compares by itself first.
+#: Rare shingles with hashes below this are all indexed, so what two documents share of them is known.
+COUNTED_BELOW = np.uint64(1 << 62)
+#: Entries of a frequent shingle are dealt to so many tasks while single entries are sorted out.
 PARTS = 32
+#: Each index entry names so many rows that all others under it are compared with first, and each row is compared with at most ``TRIED`` of them.
+STARTS, TRIED = 8, 8
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -71,20 +77,27 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+#: Kinds of index entries: rare shingles that are counted, other entries, and frequent shingles of a document with few or many of them.
+COUNTED, OTHER, FEW, MANY = range(4)
+
+
 def index_keys(own: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index entries of a set, and the kind of each: 2 for one frequent shingle of many, 1 for one of few, 0 for the rest.
+    """The index entries of a set, and the kind of each.
 
-    Two sets whose common entry is of kind 1 for both have other entries in common if they are linked.
+    Two sets whose common entry is of the kind ``FEW`` for both have other entries in common if they are linked.
     """
     at = np.minimum(np.searchsorted(frequent, own), max(len(frequent) - 1, 0))
     often = frequent[at] == own if len(frequent) else np.zeros(len(own), bool)
     order = np.argsort(often, kind="stable")[: prefix_length(len(own), 2)]
-    rare, common = own[order][~often[order]], own[order][often[order]]
+    common = own[order][often[order]]
+    rare = own[~often]
+    rare = rare[: max(len(order) - len(common), np.searchsorted(rare, COUNTED_BELOW))]
+    kinds = np.where(rare < COUNTED_BELOW, COUNTED, OTHER)
     if len(common) > COMBINED:
-        return np.concatenate([rare, mixed(common)]), np.repeat([0, 2], [len(rare), len(common)])
+        return np.concatenate([rare, mixed(common)]), np.append(kinds, np.full(len(common), MANY))
     a, b = np.triu_indices(len(common), 1)
     pairs = mixed(common[a] * BASE + common[b])
-    return np.concatenate([rare, pairs, mixed(common)]), np.repeat([0, 0, 1], [len(rare), len(pairs), len(common)])
+    return np.concatenate([rare, pairs, mixed(common)]), np.concatenate([kinds, np.full(len(pairs), OTHER), np.full(len(common), FEW)])
 
 
 def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -97,14 +110,14 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             for text in batch["text"]:
                 own = shingles(text)
                 keys, kinds = index_keys(own, shared.value)
-                whole = int(mixed(np.array([np.bitwise_xor.reduce(mixed(own + BASE)) + own.sum(dtype=np.uint64) * BASE], np.uint64)).view(np.int64)[0])
-                rows.append((len(own), whole, keys.view(np.int64), kinds.astype(np.int8).tobytes()))
-            out = pd.DataFrame(rows, columns=["n_shingles", "whole", "keys", "kinds"])
+                whole = mixed(np.bitwise_xor.reduce(mixed(own + BASE), keepdims=True) + own.sum(keepdims=True) * BASE)
+                rows.append((len(own), len(own) - int((kinds == COUNTED).sum()), int(whole.view(np.int64)[0]), keys.view(np.int64), kinds.astype(np.int8).tobytes()))
+            out = pd.DataFrame(rows, columns=["n_shingles", "uncounted", "whole", "keys", "kinds"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
             out.insert(1, "text_hash", batch["text_hash"])
             yield out
 
-    schema = "doc_id long, text_hash long, n_shingles long, whole long, keys array<long>, kinds binary"
+    schema = "doc_id long, text_hash long, n_shingles long, uncounted long, whole long, keys array<long>, kinds binary"
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(of, schema)
     return staged(rows.withColumn("row", F.monotonically_increasing_id()), "shingle-keys")
 
@@ -144,6 +157,14 @@ def verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
 
+def possible(met: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of the rows that met at index entries of some ``kind``, without those that have too little in common."""
+    counts = met.groupBy("a", "b").agg(F.count("*").alias("met"), F.sum((F.col("kind") == COUNTED).cast("long")).alias("counted"))
+    of = lambda x: sizes.select(F.col("row").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("uncounted").alias(f"rest_{x}"))
+    most = F.col("counted") + F.least("rest_a", "rest_b")
+    return counts.join(of("a"), "a").join(of("b"), "b").where(100 * most >= PERCENT * (F.col("n_a") + F.col("n_b") - most)).select("a", "b", "met")
+
+
 def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The described rows of ``doc_id, text``, and for those with links their ``group``."""
     rows = described(docs, frequent_shingles(docs))
@@ -154,25 +175,27 @@ def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     entries = single.select("row", F.posexplode("keys").alias("at", "key"), "kinds").select(
         "row", "key", F.expr("cast(conv(hex(substring(kinds, at + 1, 1)), 16, 10) as int)").alias("kind")
     )
-    part = F.when(F.col("kind") > 0, F.pmod(F.xxhash64("row"), F.lit(PARTS))).otherwise(F.lit(0)).cast("int")
-    dealt = entries.withColumn("part", part)
-    # Comparing with the smallest row of the same part; at least one of the two must not be of kind 1.
-    same = Window.partitionBy("key", "part")
-    met = dealt.withColumns({"n": F.count("*").over(same), "first": F.min(F.when(F.col("kind") != 1, F.col("row"))).over(same)})
-    shared = staged(met.where("n > 1 or kind > 0").drop("n"), "shared-entries")
-    firsts = shared.where("kind > 0").groupBy("key").agg(F.min("first").alias("a"))
-    between = shared.where("kind > 0 and row = first").select("key", F.col("row").alias("b")).join(firsts, "key").select("a", "b")
-    near = shared.select(F.col("first").alias("a"), F.col("row").alias("b")).union(between).where("a != b")
-    weighed = near.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
+    often = F.col("kind").isin(FEW, MANY)
+    part = F.when(often, F.pmod(F.xxhash64("row"), F.lit(PARTS))).otherwise(F.lit(0)).cast("int")
+    counted = entries.withColumn("part", part).withColumn("n", F.count("*").over(Window.partitionBy("key", "part")))
+    shared = staged(counted.where(often | (F.col("n") > 1)).drop("n", "part"), "shared-entries")
+    # The same rows come first under most entries of a group. Rows of the kind FEW don't meet each other.
+    chosen = F.array_distinct(F.array(*[F.min_by("row", F.xxhash64("row", F.lit(k))) for k in range(STARTS)]))
+    starts = shared.where(F.col("kind") != FEW).groupBy("key").agg(chosen.alias("starts"))
+    near = shared.join(starts, "key").select(F.explode("starts").alias("a"), F.col("row").alias("b"), "kind").where("a != b")
+    sizes = rows.select("row", "n_shingles", "uncounted")
+    best = F.slice(F.sort_array(F.collect_list(F.struct("met", "a")), asc=False), 1, TRIED)
+    weighed = possible(near, sizes).groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b")
     links = staged(verified(staged(weighed.select("a", "b"), "first-pairs"), rows, docs), "first-links")
 
     groups = components(links)
     grouped = shared.join(groups, "row", "left").select("key", "kind", "row", F.coalesce("group", "row").alias("group"))
-    open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.col("kind") == 1).alias("few")).where("low != high and not few")
-    left = staged(grouped.join(open_keys.select("key"), "key"), "open-entries")
-    other = left.select("key", F.col("kind").alias("other_kind"), F.col("row").alias("b"), F.col("group").alias("other"))
-    pairs = left.withColumnRenamed("row", "a").join(other, "key").where("a < b and group != other and not (kind = 1 and other_kind = 1)")
-    more = verified(staged(pairs.select("a", "b").distinct(), "open-pairs"), rows, docs)
+    open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.col("kind") == FEW).alias("few")).where("low != high and not few")
+    left = staged(grouped.join(open_keys.select("key"), "key").join(rows.select("row", "n_shingles"), "row"), "open-entries")
+    other = left.select("key", F.col("kind").alias("other_kind"), F.col("row").alias("b"), F.col("group").alias("other"), F.col("n_shingles").alias("n"))
+    alike = (100 * F.least("n", "n_shingles") >= PERCENT * F.greatest("n", "n_shingles")) & ~((F.col("kind") == FEW) & (F.col("other_kind") == FEW))
+    pairs = left.withColumnRenamed("row", "a").join(other, "key").where("a < b and group != other").where(alike).select("a", "b", "kind")
+    more = verified(staged(possible(pairs, sizes).select("a", "b"), "open-pairs"), rows, docs)
     same_set = copies.where("row != first").select(F.col("first").alias("a"), F.col("row").alias("b"))
     return rows, components(links.union(more).union(same_set))
 

@@ -72,9 +72,8 @@ def learned_lexicon(labelled: DataFrame) -> list[str]:
                 total.update(found)
                 if label:
                     toxic.update(found)
-            yield pd.DataFrame({"entry": list(toxic), "toxic": list(toxic.values()), "n": [total[e] for e in toxic]})
-            rest = [e for e in total if e not in toxic]
-            yield pd.DataFrame({"entry": rest, "toxic": [0] * len(rest), "n": [total[e] for e in rest]})
+            if total:
+                yield pd.DataFrame({"entry": list(total), "toxic": [toxic[e] for e in total], "n": list(total.values())})
 
     @F.pandas_udf("long")
     def like(texts: pd.Series) -> pd.Series:

@@ -100,10 +100,12 @@ def latent_words(items: DataFrame, words: np.ndarray, weights: np.ndarray, rank:
                     row = n * weight[at]
                     total[at] += np.outer(row, row @ directions[at])
             used = np.flatnonzero(total.any(axis=1))
-            yield pd.DataFrame({"word": used, "row": list(total[used])})
+            if len(used):
+                yield pd.DataFrame({"word": used, "row": list(total[used])})
 
         parts = items.select("text").mapInPandas(multiplied, "word long, row array<double>").toPandas()
         product = np.zeros((len(words), rank))
+        # Tasks without items give no rows.
         for word, row in zip(parts["word"], parts["row"]):
             product[word] += row
         basis = np.linalg.qr(product)[0]

@@ -10,6 +10,8 @@ wrote, read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,10 @@ def _feeds(spark: SparkSession, root: str) -> FeedTables:
 
 
 def _fresh_warehouse(spark: SparkSession, label: str) -> W.Warehouse:
-    return W.Warehouse(spark, scratch_path(spark, label))
+    """A warehouse with its own folder and its own database names, so that no other run's tables are touched."""
+    path = scratch_path(spark, label)
+    run = path.rsplit("-", 1)[-1]
+    return W.Warehouse(spark, path, f"bronze_{run}", f"silver_{run}", f"gold_{run}")
 
 
 def _read_back(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -412,16 +417,21 @@ def read_landing_files(spark: SparkSession, root: str, batch: str | None = None)
 #: Default dashboard query: each season's top five drivers from the published standings.
 DEFAULT_MART_SQL = """
 SELECT race_year, driver_name, driver_nationality, total_points, wins, rank
-FROM gold.drivers_standings
+FROM {gold}.drivers_standings
 WHERE rank <= 5
 """
 
 
-def query_marts(spark: SparkSession, root: str, sql: str = DEFAULT_MART_SQL) -> DataFrame:
-    """Ad-hoc SQL over the published marts of a warehouse loaded with every batch."""
-    feeds = _feeds(spark, root)
-    wh = _fresh_warehouse(spark, "marts")
-    W.rebuild_warehouse(wh, feeds)
+def query_marts(spark: SparkSession, root: str, sql: str = DEFAULT_MART_SQL, warehouse: W.Warehouse | None = None) -> DataFrame:
+    """Ad-hoc SQL over published marts, in which ``{bronze}``, ``{silver}`` and ``{gold}`` stand for the layers' databases.
+
+    An existing ``warehouse`` is queried as it is; without one, a fresh one is loaded with every batch.
+    """
+    if warehouse is None:
+        warehouse = _fresh_warehouse(spark, "marts")
+        W.rebuild_warehouse(warehouse, _feeds(spark, root))
+    for layer in ("bronze", "silver", "gold"):
+        sql = sql.replace(f"{{{layer}}}", warehouse.db(layer))
     return spark.sql(sql)
 
 
@@ -437,44 +447,41 @@ def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/_checkpoint"
 
 
+def _live_table(spark: SparkSession, layer: str, name: str) -> str:
+    """A table name in a database of this run's own."""
+    database = f"{layer}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    return f"{database}.{name}"
+
+
 def stream_lap_times_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Continuously upsert lap-time deliveries into the conformed, race-partitioned lap table."""
     path, ckpt = _stream_paths(spark, "stream-laps")
-    table = "silver.lap_times_live"
-    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    S.run_to_end(S.upsert_stream(spark, "lap_times", root, table, path, ckpt, glob="lap_times.parquet"))
+    table = _live_table(spark, "silver", "lap_times_live")
+    S.run_to_end(S.upsert_stream(spark, "lap_times", f"{root}/lap_times.parquet", table, path, ckpt))
     return _read_back(spark, table, path).select(*SILVER_COLUMNS["lap_times"])
 
 
 def stream_results_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Continuously upsert result deliveries (late rows and corrections included) into the conformed table."""
     path, ckpt = _stream_paths(spark, "stream-results")
-    table = "silver.results_live"
-    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    S.run_to_end(S.upsert_stream(spark, "results", root, table, path, ckpt, glob="results.parquet"))
+    table = _live_table(spark, "silver", "results_live")
+    S.run_to_end(S.upsert_stream(spark, "results", f"{root}/results.parquet", table, path, ckpt))
     return _read_back(spark, table, path).select(*SILVER_COLUMNS["results"])
 
 
 def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
     """Live running order: each car's latest lap, position and time per race."""
     path, ckpt = _stream_paths(spark, "stream-positions")
-    table = "gold.latest_positions_live"
-    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    S.run_to_end(S.latest_positions_stream(spark, root, table, path, ckpt, glob="lap_times.parquet"))
+    table = _live_table(spark, "gold", "latest_positions_live")
+    S.run_to_end(S.latest_positions_stream(spark, f"{root}/lap_times.parquet", table, path, ckpt))
     return _read_back(spark, table, path).select("race_id", "driver_id", "last_lap", "position", "milliseconds")
 
 
 def stream_fastest_lap_records(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for every lap that set a new fastest lap of its race, refreshed as laps stream in."""
     base = scratch_path(spark, "stream-records")
-    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
-    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
-    state, records = "silver.lap_times_records_state", "gold.fastest_lap_records_live"
-    for t in (state, records):
-        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    state, records = _live_table(spark, "silver", "lap_times_records_state"), _live_table(spark, "gold", "fastest_lap_records_live")
 
     def compute(laps: DataFrame) -> DataFrame:
         from paddock.operators.dedup import any_null
@@ -482,8 +489,8 @@ def stream_fastest_lap_records(spark: SparkSession, root: str) -> DataFrame:
         return S.fastest_lap_records(laps.where(~any_null(["race_id", "driver_id", "lap"])))
 
     hook = S.refresh_by_race(records, f"{base}/records", state, compute)
-    S.run_to_end(S.upsert_stream(spark, "lap_times", root, state, f"{base}/state", f"{base}/_checkpoint",
-                                 after_batch=hook, glob="lap_times.parquet"))
+    S.run_to_end(S.upsert_stream(spark, "lap_times", f"{root}/lap_times.parquet", state, f"{base}/state", f"{base}/_checkpoint",
+                                 after_batch=hook))
     return _read_back(spark, records, f"{base}/records").select(
         "race_id", "lap", "driver_id", "milliseconds", "previous_best_ms")
 
@@ -505,16 +512,12 @@ def live_standings_of(results_state: DataFrame, races: DataFrame) -> DataFrame:
 def stream_live_standings(spark: SparkSession, root: str) -> DataFrame:
     """Live season standings; corrections and late results revise the seasons they touch."""
     base = scratch_path(spark, "stream-standings")
-    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
-    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
-    state, standings = "silver.results_standings_state", "gold.live_standings"
-    for t in (state, standings):
-        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    state, standings = _live_table(spark, "silver", "results_standings_state"), _live_table(spark, "gold", "live_standings")
     races = I.races(_feeds(spark, root)).checkpoint(eager=True)
     hook = S.refresh_seasons(standings, f"{base}/standings", state, races,
                              lambda rows: live_standings_of(rows, races))
-    S.run_to_end(S.upsert_stream(spark, "results", root, state, f"{base}/state", f"{base}/_checkpoint",
-                                 after_batch=hook, glob="results.parquet"))
+    S.run_to_end(S.upsert_stream(spark, "results", f"{root}/results.parquet", state, f"{base}/state", f"{base}/_checkpoint",
+                                 after_batch=hook))
     return _read_back(spark, standings, f"{base}/standings").select(
         "race_year", "driver_id", "races", "points", "wins", "rank")
 

@@ -16,9 +16,11 @@ rewritten (dynamic partition overwrite); the rest of the table is not touched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,13 +113,60 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of a catalog table."""
+    return spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+
+def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a Parquet folder, none if nothing was ever written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _log_stage(spark: SparkSession, location: str, stage: str, applied: bool) -> None:
+    row = spark.createDataFrame([(stage, applied)], "stage STRING, applied BOOLEAN")
+    row.coalesce(1).write.mode("append").parquet(f"{location}_stages/log")
+
+
+def finish_pending(spark: SparkSession, table: str) -> None:
+    """Apply what an interrupted overwrite had staged for ``table``.
+
+    Spark removes a partition before the new one moves in, so a crash between the two
+    loses the partition's rows from the table, but not from the stage.
+    """
+    location = table_location(spark, table)
+    log = _read_if_written(spark, f"{location}_stages/log", "stage STRING, applied BOOLEAN")
+    for row in log.groupBy("stage").agg(F.max("applied").alias("applied")).where("not applied").collect():
+        _insert_partitions(spark, spark.read.schema(spark.table(table).schema).parquet(row["stage"]), table)
+        _log_stage(spark, location, row["stage"], True)
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Replace exactly the partitions present in ``df``, which may be derived from the table itself.
+
+    The rows are first staged beside the table and the stage is logged, so that
+    :func:`finish_pending` can complete an overwrite that was cut short.
+    """
+    location = table_location(spark, table)
+    stage = f"{location}_stages/{uuid.uuid4().hex}"
+    df.select(*spark.table(table).columns).write.parquet(stage)
+    _log_stage(spark, location, stage, False)
+    _insert_partitions(spark, spark.read.schema(spark.table(table).schema).parquet(stage), table)
+    _log_stage(spark, location, stage, True)
+
+
+def _insert_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Dynamic partition overwrite of ``table`` with ``df``."""
+    from paddock.operators.sinks import laid_out, spread_writes
+
     key = "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
-    from paddock.operators.sinks import laid_out, spread_writes
-
     parts = [c for c in spark.table(table).columns if c in _partition_columns(spark, table)]
     try:
         with spread_writes(spark):
@@ -151,12 +200,13 @@ def upsert_table(
     if not spark.catalog.tableExists(table):
         create_table(source, table, partition_by=partition_by, path=path)
         return
+    finish_pending(spark, table)
     target = spark.table(table)
     partitioned = bool(partition_by) and set(partition_by) <= set(keys)
     if partitioned:
         src = checkpointed(source)
         merged = merge(touched_partitions(target, src, partition_by), src)
-        overwrite_partitions(spark, checkpointed(merged), table)
+        overwrite_partitions(spark, merged, table)
     else:
         merged = checkpointed(merge(target, source))
         merged.select(*target.columns).write.insertInto(table, overwrite=True)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ ALL_TABLES = (
     [("bronze", n) for n in FEED_ORDER] + [("silver", n) for n in FEED_ORDER] + [("gold", n) for n in GOLD_TABLES]
 )
 LOG_SCHEMA = "batch STRING, layer STRING, table_name STRING, committed_at TIMESTAMP"
+#: Logged in place of a layer when a rebuild starts; earlier entries no longer count.
+REBUILD = "rebuild"
 
 
 @dataclass
@@ -97,10 +100,16 @@ class Warehouse:
 
     # -- load log ---------------------------------------------------------
     def committed(self) -> DataFrame:
+        """Table loads logged since the latest rebuild; none if nothing was ever logged."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        started = log.where(F.col("layer") == REBUILD).agg(F.max("committed_at")).first()[0]
+        loads = log.where(F.col("layer") != REBUILD)
+        return loads if started is None else loads.where(F.col("committed_at") > F.lit(started))
 
     def record(self, batch: str, layer: str, name: str) -> None:
         """Mark one table load of one batch as committed (one small appended file)."""
@@ -340,6 +349,7 @@ def rebuild_warehouse(
     batches = sorted(batches) if batches is not None else feeds.batch_list()
     wh.drop_layers()
     wh.create_layers()
+    wh.record("", REBUILD, "")
     if not batches:
         return wh.row_counts()
     if incremental:

@@ -11,8 +11,10 @@ Candidates are weighed before they are verified on the whole sets. All rare shin
 the lowest quarter are indexed, so two documents have no more in common than what they share
 there and what the one with fewer shingles elsewhere has left. As only groups are asked for, each document is
 first compared with a few others that stand for their index entries; only documents that this leaves in different
-groups are compared pair by pair, so a group of n copies costs about n comparisons, and no link
-between groups is lost.
+groups are compared with each other, so a group of n copies costs about n comparisons, and no link
+between groups is lost. Under an entry of few documents they are weighed pair by pair. Entries of many are
+gathered by the document that leads them, and their documents meet in blocks of bounded size, which
+return only as many links as they have documents.
 
 Null and empty texts are alone. A text of fewer than five words is one shingle. Equal sets are
 one class from the start. Hashes of 64 bits stand for shingles.
@@ -42,6 +44,9 @@ COUNTED_BELOW = np.uint64(1 << 62)
 PARTS = 32
 #: Each index entry names so many rows that all others under it are compared with first, and each row is compared with at most ``TRIED`` of them.
 STARTS, TRIED = 8, 8
+#: Rows still apart are paired one by one under an index entry of up to ``PAIRED`` rows, else in blocks of about so many rows and shingles a side.
+PAIRED = 24
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 20
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -139,24 +144,82 @@ def components(links: DataFrame) -> DataFrame:
         groups = moved.select("row", "group")
 
 
-def verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose whole sets are similar enough. The sets are made anew from the texts of these rows only."""
+def whole_sets(wanted: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``row`` and its whole set, ``own``, for each wanted ``row``, made anew from the texts of these only."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"row": batch["row"], "own": [shingles(t).view(np.int64) for t in batch["text"]]})
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    keys = staged(rows.select("row", "doc_id", "text_hash").join(wanted, "row"), "wanted-rows")
+    keys = staged(rows.select("row", "doc_id", "text_hash").join(wanted.select("row").distinct(), "row"), "wanted-rows")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
     found = lookup_join(texts, keys, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "inner")
-    own = staged(found.select("row", "text").mapInPandas(sets, "row long, own array<long>"), "whole-sets")
+    return staged(found.select("row", "text").mapInPandas(sets, "row long, own array<long>"), "whole-sets")
+
+
+def verified(pairs: DataFrame, own: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` whose whole sets are similar enough."""
     # A row that comes twice has its set twice; the pairs are made distinct after all.
     joined = pairs.join(own.select(F.col("row").alias("a"), F.col("own").alias("x")), "a").join(own.select(F.col("row").alias("b"), F.col("own").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
     return joined.where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
 
+def similar(left: list[np.ndarray], right: list[np.ndarray], columns: int = 2048) -> np.ndarray:
+    """A table of which sets on the left are similar enough to which on the right."""
+    sets, n = left + right, len(left)
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    keys, column = np.unique(np.concatenate(sets), return_inverse=True)
+    on_both = (np.bincount(column[owner < n], minlength=len(keys)) > 0) & (np.bincount(column[owner >= n], minlength=len(keys)) > 0)
+    owner, column = owner[on_both[column]], (np.cumsum(on_both) - 1)[column[on_both[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((n, len(right)))
+    for start in range(0, int(on_both.sum()), columns):
+        part = slice(*np.searchsorted(column, [start, start + columns]))
+        grid = np.zeros((len(sets), columns), np.float32)
+        grid[owner[part], column[part] - start] = 1
+        common += grid[:n] @ grid[n:].T
+    return 100 * common >= PERCENT * (sizes[:n, None] + sizes[None, n:] - common)
+
+
+def block_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs ``a, b`` that connect the rows of a block as all links between its sides do, at most one for each row."""
+    sides = block[block["first"]], block[~block["first"]]
+    if not len(sides[0]) or not len(sides[1]):
+        return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+    linked = similar(*(list(side["own"]) for side in sides))
+    none = linked.shape[1]
+    right = np.arange(none)
+    while True:
+        left = np.where(linked, right, none).min(axis=1)
+        onward = np.minimum(right, np.where(linked, left[:, None], none).min(axis=0))
+        if (onward == right).all():
+            break
+        right = onward
+    a, b = (side["row"].to_numpy() for side in sides)
+    pairs = pd.DataFrame({"a": np.concatenate([a[left < none], b]), "b": b[np.concatenate([left[left < none], right])]})
+    return pairs[pairs["a"] != pairs["b"]]
+
+
+def blocks(entries: DataFrame) -> DataFrame:
+    """Deals rows to blocks with two sides, so that any two under a common ``key`` meet, unless both are of the kind ``FEW``.
+
+    The same row leads most entries of a group of near-copies, so each of them is in few of these wholes.
+    """
+    leads = entries.groupBy("key").agg(F.min_by("row", F.xxhash64("row")).alias("lead"))
+    members = entries.join(leads, "key").groupBy("lead", "row").agg(F.max(F.col("kind") != FEW).alias("full"), F.first("n_shingles").alias("n"))
+    members = staged(members, "block-members")
+    parts = lambda rows: F.greatest(F.ceil(F.count(rows) / BLOCK_ROWS), F.ceil(F.sum(F.when(rows.isNotNull(), F.col("n"))) / BLOCK_SHINGLES))
+    counts = members.groupBy("lead").agg(parts(F.when(F.col("full"), 1)).alias("firsts"), parts(F.lit(1)).alias("seconds"))
+    dealt = members.join(counts.where("firsts > 0"), "lead")
+    place = lambda n: F.pmod(F.xxhash64("row"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    first = dealt.where("full").select("lead", "row", F.lit(True).alias("first"), place("firsts").alias("i"), every("seconds").alias("j"))
+    return first.union(dealt.select("lead", "row", F.lit(False), every("firsts").alias("i"), place("seconds").alias("j")))
+
+
 def possible(met: DataFrame, sizes: DataFrame) -> DataFrame:
     """Distinct pairs ``a, b`` of the rows that met at index entries of some ``kind``, without those that have too little in common."""
     counts = met.groupBy("a", "b").agg(F.count("*").alias("met"), F.sum((F.col("kind") == COUNTED).cast("long")).alias("counted"))
@@ -168,6 +231,8 @@ def possible(met: DataFrame, sizes: DataFrame) -> DataFrame:
 def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The described rows of ``doc_id, text``, and for those with links their ``group``."""
     rows = described(docs, frequent_shingles(docs))
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("row"))
+    checked = lambda pairs: verified(pairs, whole_sets(ends(pairs), rows, docs))
     classes = rows.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = staged(rows.join(classes.drop("n"), ["whole", "n_shingles"]).select("row", F.col("first")), "copies")
     single = lookup_join(rows.select("row", "n_shingles", "keys", "kinds"), copies.where("row != first").select("row"), ["row"], "left_anti")
@@ -186,16 +251,22 @@ def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = rows.select("row", "n_shingles", "uncounted")
     best = F.slice(F.sort_array(F.collect_list(F.struct("met", "a")), asc=False), 1, TRIED)
     weighed = possible(near, sizes).groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b")
-    links = staged(verified(staged(weighed.select("a", "b"), "first-pairs"), rows, docs), "first-links")
+    links = staged(checked(staged(weighed.select("a", "b"), "first-pairs")), "first-links")
 
     groups = components(links)
     grouped = shared.join(groups, "row", "left").select("key", "kind", "row", F.coalesce("group", "row").alias("group"))
-    open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.col("kind") == FEW).alias("few")).where("low != high and not few")
-    left = staged(grouped.join(open_keys.select("key"), "key").join(rows.select("row", "n_shingles"), "row"), "open-entries")
+    open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.col("kind") == FEW).alias("few"), F.count("*").alias("n_rows"))
+    open_keys = open_keys.where("low != high and not few").select("key", "n_rows")
+    left = staged(grouped.join(open_keys, "key").join(rows.select("row", "n_shingles"), "row"), "open-entries")
+    dealt = staged(blocks(left.where(F.col("n_rows") > PAIRED)), "blocks")
+    met = dealt.join(whole_sets(dealt, rows, docs), "row").groupBy("lead", "i", "j").applyInPandas(block_links, "a long, b long")
+
+    # Two rows without a common entry of many rows share all that is counted under the others.
+    left = left.where(F.col("n_rows") <= PAIRED)
     other = left.select("key", F.col("kind").alias("other_kind"), F.col("row").alias("b"), F.col("group").alias("other"), F.col("n_shingles").alias("n"))
     alike = (100 * F.least("n", "n_shingles") >= PERCENT * F.greatest("n", "n_shingles")) & ~((F.col("kind") == FEW) & (F.col("other_kind") == FEW))
     pairs = left.withColumnRenamed("row", "a").join(other, "key").where("a < b and group != other").where(alike).select("a", "b", "kind")
-    more = verified(staged(possible(pairs, sizes).select("a", "b"), "open-pairs"), rows, docs)
+    more = checked(staged(possible(pairs, sizes).select("a", "b"), "open-pairs")).union(met)
     same_set = copies.where("row != first").select(F.col("first").alias("a"), F.col("row").alias("b"))
     return rows, components(links.union(more).union(same_set))
 

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,7 +68,28 @@ def test_frequent_shingles_do_not_change_groups(spark, docs, monkeypatch):
     plain = Counter(map(tuple, similar_sets.with_components(docs.select("doc_id", "text")).select("doc_id", "component_id").collect()))
     monkeypatch.setattr(similar_sets, "FREQUENT_FROM", 2)
     often = Counter(map(tuple, similar_sets.with_components(docs.select("doc_id", "text")).select("doc_id", "component_id").collect()))
-    assert plain == often
+    monkeypatch.setattr(similar_sets, "PAIRED", 0)
+    monkeypatch.setattr(similar_sets, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(similar_sets, "TRIED", 1)
+    in_blocks = Counter(map(tuple, similar_sets.with_components(docs.select("doc_id", "text")).select("doc_id", "component_id").collect()))
+    assert plain == often == in_blocks
+
+
+def test_blocks_connect_what_is_linked():
+    r = np.random.default_rng(5)
+    for _ in range(50):
+        sets = [np.unique(r.choice(12, r.integers(5, 12))) for _ in range(14)]
+        block = pd.DataFrame({"row": range(14), "first": [i < 6 for i in range(14)], "own": sets})
+        linked = {(a, b) for a in range(6) for b in range(6, 14) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))}
+        assert groups_of(14, similar_sets.block_links(block).itertuples(index=False)) == groups_of(14, linked)
+
+
+def groups_of(n, links):
+    group = list(range(n))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    return group
 
 
 def test_reworded_and_embedded_items_are_found(spark):

@@ -40,18 +40,18 @@ def _read_back(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(spark.table(table).schema).parquet(path)
 
 
-def _materialise(spark: SparkSession, feeds: FeedTables, layer: str, name: str, through: str) -> DataFrame:
-    """Write one table's state after ``through`` into a fresh warehouse and read it back."""
+def _materialise(spark: SparkSession, feeds: FeedTables, layer: str, name: str) -> DataFrame:
+    """Write one table's state after the latest batch into a fresh warehouse and read it back."""
     wh = _fresh_warehouse(spark, f"{layer}-{name}")
     wh.create_layers()
-    W.backfill(wh, feeds, through, tables=[(layer, name)])
+    W.write_states(wh, feeds, tables=[(layer, name)])
     return _read_back(spark, wh.table(layer, name), wh.path(layer, name))
 
 
 def _table_job(layer: str, name: str, columns: list[str]):
     def job(spark: SparkSession, root: str) -> DataFrame:
         feeds = _feeds(spark, root)
-        return _materialise(spark, feeds, layer, name, feeds.last_batch()).select(*columns)
+        return _materialise(spark, feeds, layer, name).select(*columns)
 
     job.__name__ = f"{layer}_{name}"
     job.__doc__ = f"The {layer} table ``{name}`` after loading every landing batch in order."
@@ -85,7 +85,7 @@ gold_calculated_race_results = _table_job("gold", "calculated_race_results", G.C
 def driver_standings_season(spark: SparkSession, root: str) -> DataFrame:
     """Season-scope driver standings over every published race result, written partitioned by season."""
     feeds = _feeds(spark, root)
-    rr = G.race_results_state(feeds, feeds.last_batch())
+    rr = G.race_results_state(feeds)
     out = G.driver_standings_season(rr)
     wh = _fresh_warehouse(spark, "season-standings")
     wh.create_layers()
@@ -97,7 +97,7 @@ def driver_standings_season(spark: SparkSession, root: str) -> DataFrame:
 def constructor_standings_season(spark: SparkSession, root: str) -> DataFrame:
     """Season-scope team standings over every published race result, written partitioned by season."""
     feeds = _feeds(spark, root)
-    rr = G.race_results_state(feeds, feeds.last_batch())
+    rr = G.race_results_state(feeds)
     out = G.constructor_standings_season(rr)
     wh = _fresh_warehouse(spark, "season-standings")
     wh.create_layers()
@@ -114,7 +114,7 @@ def standings_newest_first(spark: SparkSession, root: str) -> DataFrame:
 def export_marts_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the published race results as plain Parquet files (no catalog entry) and read them back."""
     feeds = _feeds(spark, root)
-    rr = G.race_results_state(feeds, feeds.last_batch()).select(*G.RACE_RESULTS_COLUMNS)
+    rr = G.race_results_state(feeds).select(*G.RACE_RESULTS_COLUMNS)
     folder = scratch_path(spark, "export-race-results")
     write_files(rr, folder)
     return spark.read.parquet(folder)
@@ -491,7 +491,7 @@ def stream_fastest_lap_records(spark: SparkSession, root: str) -> DataFrame:
     hook = S.refresh_by_race(records, f"{base}/records", state, compute)
     S.run_to_end(S.upsert_stream(spark, "lap_times", f"{root}/lap_times.parquet", state, f"{base}/state", f"{base}/_checkpoint",
                                  after_batch=hook))
-    return _read_back(spark, records, f"{base}/records").select(
+    return spark.table(records).select(
         "race_id", "lap", "driver_id", "milliseconds", "previous_best_ms")
 
 
@@ -518,7 +518,7 @@ def stream_live_standings(spark: SparkSession, root: str) -> DataFrame:
                              lambda rows: live_standings_of(rows, races))
     S.run_to_end(S.upsert_stream(spark, "results", f"{root}/results.parquet", state, f"{base}/state", f"{base}/_checkpoint",
                                  after_batch=hook))
-    return _read_back(spark, standings, f"{base}/standings").select(
+    return spark.table(standings).select(
         "race_year", "driver_id", "races", "points", "wins", "rank")
 
 

@@ -22,11 +22,6 @@ def any_null(names: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in names])
 
 
-def _distinct(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
-    """Rows equal in every column but ``ignore`` (load-time stamps) count once."""
-    return df.dropDuplicates([c for c in df.columns if c not in set(ignore)]) if ignore else df.dropDuplicates()
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first under ``order`` (ties must be broken by ``order``)."""
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
@@ -38,40 +33,48 @@ def tie_break(df: DataFrame, exclude: Sequence[str] = ()) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in df.columns if c not in set(exclude)]
 
 
+def unmatchable(df: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> Column:
+    """NULL for rows with a whole key; for others their values, so that as a further key it keeps differing rows apart."""
+    return F.when(any_null(keys), F.struct(*[c for c in df.columns if c not in set(ignore)]))
+
+
 def one_per_key_per_batch(
     df: DataFrame, keys: Sequence[str], batch_col: str, ignore: Sequence[str] = ()
 ) -> DataFrame:
     """Collapse one batch's rows the way a keyed upsert consumes them.
 
-    Rows equal in every column count once. For a non-NULL key with several
-    differing rows, one deterministic row survives. Rows with a NULL key part
-    never match anything, so all their distinct rows stay.
+    Rows equal in every column but ``ignore`` (load-time stamps) count once.
+    For a non-NULL key with several differing rows, one deterministic row
+    survives. Rows with a NULL key part never match anything, so all their
+    distinct rows stay.
     """
-    distinct = _distinct(df, ignore)
-    has_key = ~any_null(keys)
-    keyed = first_per_key(
-        distinct.where(has_key),
-        [*keys, batch_col],
-        tie_break(distinct, exclude=[*keys, batch_col, *ignore]),
-    )
-    return keyed.unionByName(distinct.where(~has_key))
+    return latest_per_key(df, [*keys, batch_col], batch_col, ignore, match_on=keys)
 
 
 def latest_per_key(
-    df: DataFrame, keys: Sequence[str], batch_col: str, ignore: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    batch_col: str,
+    ignore: Sequence[str] = (),
+    match_on: Sequence[str] | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """State of a keyed table after replaying all batches in ``df`` in ascending order.
 
     For each non-NULL key: the row of the latest batch that delivered it (one
     deterministic row when that batch holds differing rows). Rows with a NULL
-    key part are never matched, so every batch's distinct such rows stay.
-    This is the set-based equivalent of applying :func:`upsert_all` batch by batch.
+    key part (of ``match_on``, by default all of ``keys``) are never matched,
+    so every batch's distinct such rows stay. This is the set-based equivalent
+    of applying :func:`paddock.operators.upsert.upsert_all` batch by batch.
+
+    The source is read once and shuffled once. ``together`` names some of the
+    keys to shuffle by, so that later steps on them need no shuffle of their own.
     """
-    distinct = _distinct(df, ignore)
-    has_key = ~any_null(keys)
-    order = [F.col(batch_col).desc()] + tie_break(distinct, exclude=[*keys, batch_col, *ignore])
-    keyed = first_per_key(distinct.where(has_key), keys, order)
-    return keyed.unionByName(distinct.where(~has_key))
+    order = [F.col(batch_col).desc(), *tie_break(df, exclude=[*keys, batch_col, *ignore])]
+    rows = df.withColumn("_apart", unmatchable(df, match_on or keys, ignore))
+    if together:
+        rows = rows.repartition(*_cols(together))
+    return first_per_key(rows, [*keys, "_apart"], order).drop("_apart")
 
 
 def unambiguous(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
 def laid_out(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -67,18 +66,6 @@ def overwrite_table(
     create_table(df, table, partition_by, path)
 
 
-def append_table(
-    df: DataFrame, table: str, partition_by: Sequence[str] = (), path: str | None = None
-) -> None:
-    """Add a batch of rows, creating the table if needed."""
-    spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        df.select(*spark.table(table).columns).write.insertInto(table)
-    else:
-        with spread_writes(spark):
-            _writer(df, "append", partition_by, path).saveAsTable(table)
-
-
 def add_missing_columns(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Evolve ``table`` additively: columns of ``df`` it lacks are added (old rows read NULL)."""
     existing = {f.name.lower() for f in spark.table(table).schema.fields}
@@ -124,7 +111,3 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     """Create a layer database if absent, optionally at a chosen location."""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{loc}")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

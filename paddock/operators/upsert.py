@@ -26,10 +26,6 @@ from pyspark.sql import functions as F
 
 from paddock.operators.dedup import any_null
 
-#: Above this many touched partition values the target is pruned by a semi-join
-#: instead of a literal IN-list.
-MAX_LITERAL_PARTITIONS = 2000
-
 
 def upsert_all(
     target: DataFrame,
@@ -82,27 +78,18 @@ def upsert_columns(
     return joined.select(*out)
 
 
-def _touched_filter(source: DataFrame, partition_by: Sequence[str]) -> tuple[Column | None, DataFrame]:
-    """A predicate selecting the partitions the source touches (bounded driver collect)."""
-    values = source.select(*partition_by).distinct()
-    sample = values.limit(MAX_LITERAL_PARTITIONS + 1).collect()
-    if len(sample) > MAX_LITERAL_PARTITIONS or len(partition_by) != 1:
-        return None, values
-    col = partition_by[0]
-    lits = [r[0] for r in sample if r[0] is not None]
-    pred = F.col(col).isin(lits) if lits else F.lit(False)
-    if any(r[0] is None for r in sample):
-        pred = pred | F.col(col).isNull()
-    return pred, values
-
-
 def touched_partitions(target: DataFrame, source: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Restrict ``target`` to the partitions the source touches (pruned at the scan)."""
-    pred, values = _touched_filter(source, partition_by)
-    if pred is not None:
-        return target.where(pred)
-    cond = reduce(lambda a, b: a & b, [target[c].eqNullSafe(values[c]) for c in partition_by])
-    return target.join(values, cond, "left_semi")
+    """Restrict ``target`` to the partitions the source touches, pruned before the scan.
+
+    Their values go through the driver, which holds the table's list of partitions anyway.
+    With several partition columns, each is restricted to the values it has in the source.
+    """
+    values = source.select(*partition_by).distinct().collect()
+    for name in partition_by:
+        some = {row[name] for row in values}
+        known = F.col(name).isin(sorted(some - {None}))
+        target = target.where(known | F.col(name).isNull() if None in some else known)
+    return target
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score
-from paddock.operators.dedup import any_null, first_per_key, tie_break
+from paddock.operators.dedup import first_per_key, tie_break, unmatchable
 from paddock.operators.ranking import standings
 from paddock.plans.bronze import load_time, to_bronze
 from paddock.plans.silver import conform, fact_batch_source
@@ -143,11 +143,9 @@ def publish_race_results(
 def latest_batch_rows(df: DataFrame, keys: tuple[str, ...], batch_col: str = LOAD_BATCH) -> DataFrame:
     """Set-based replay of batch-by-batch key upserts: per non-NULL key keep the rows of its
     latest batch; rows with a NULL key part never match, so all stay."""
-    has_key = ~any_null(keys)
-    w = Window.partitionBy(*keys)
-    keyed = df.where(has_key)
-    keyed = keyed.withColumn("_last", F.max(batch_col).over(w)).where(F.col(batch_col) == F.col("_last")).drop("_last")
-    return keyed.unionByName(df.where(~has_key))
+    w = Window.partitionBy(*keys, "_apart")
+    last = df.withColumn("_apart", unmatchable(df, keys)).withColumn("_last", F.max(batch_col).over(w))
+    return last.where(F.col(batch_col) == F.col("_last")).drop("_apart", "_last")
 
 
 def _results_with_snapshots(feeds: FeedTables, through: str | None, now: str | None) -> DataFrame:
@@ -274,19 +272,14 @@ def calculated_state(
         first_run = feeds.batch_dates().where(
             F.lit(True) if through is None else F.col(BATCH_COL) <= F.lit(through)
         ).agg(F.min(BATCH_COL)).first()[0]
-    w = Window.partitionBy(*CALCULATED_KEYS)
-    stamped = batches.withColumns(
-        {"_first": F.min(LOAD_BATCH).over(w), "_last": F.max(LOAD_BATCH).over(w)}
-    )
-    first = stamped.where(F.col(LOAD_BATCH) == F.col("_first")).select(
-        *CALCULATED_KEYS, "race_year", "team_name", "driver_name", "_first", "_last"
-    )
-    last = stamped.where(F.col(LOAD_BATCH) == F.col("_last")).select(
-        *CALCULATED_KEYS, "position", "points", "calculated_points"
+    merged = batches.groupBy(*CALCULATED_KEYS).agg(
+        F.min(F.struct(LOAD_BATCH, "race_year", "team_name", "driver_name")).alias("first"),
+        F.max(F.struct(LOAD_BATCH, "position", "points", "calculated_points")).alias("last"),
     )
+    began, ended = F.col(f"first.{LOAD_BATCH}"), F.col(f"last.{LOAD_BATCH}")
     ts = load_time(now)
-    updated: Column = F.when((F.col("_last") > F.col("_first")) | (F.col("_first") == F.lit(first_run)), ts)
-    return first.join(last, list(CALCULATED_KEYS)).select(
-        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
-        "calculated_points", updated.cast("timestamp").alias("updated_date"), ts.alias("created_date"),
+    updated = F.when((ended > began) | (began == F.lit(first_run)), ts)
+    return merged.select(
+        "first.race_year", "first.team_name", "driver_id", "first.driver_name", "race_id", "last.position", "last.points",
+        "last.calculated_points", updated.cast("timestamp").alias("updated_date"), ts.alias("created_date"),
     )

@@ -17,8 +17,8 @@ from paddock.sources.raw import FeedTables
 
 
 def laps(feeds: FeedTables, through: str | None = None) -> DataFrame:
-    """Conformed lap times, rows with a NULL key part dropped."""
-    return fact_state(feeds, "lap_times", through).where(~any_null(FEEDS["lap_times"].keys))
+    """Conformed lap times, rows with a NULL key part dropped; the laps of a car in a race lie together."""
+    return fact_state(feeds, "lap_times", through, together=["race_id", "driver_id"]).where(~any_null(FEEDS["lap_times"].keys))
 
 
 def stops(feeds: FeedTables, through: str | None = None) -> DataFrame:
@@ -46,12 +46,3 @@ def circuits(feeds: FeedTables, through: str | None = None) -> DataFrame:
 
     rows = snapshot_state(feeds, "circuits", through).drop("ingestion_timestamp")
     return unambiguous(rows.where(F.col("circuit_id").isNotNull()), ["circuit_id"])
-
-
-def with_race(df: DataFrame, races_df: DataFrame, *cols: str) -> DataFrame:
-    """Attach race columns (inner join on race_id)."""
-    return df.join(races_df.select("race_id", *cols), "race_id")
-
-
-def not_null(*cols: str):
-    return F.lit(True) if not cols else ~any_null(cols)

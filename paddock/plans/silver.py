@@ -8,6 +8,8 @@ set-based pass from the raw layer (:func:`fact_state`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +57,16 @@ def snapshot_state(feeds: FeedTables, name: str, through: str | None = None, now
     return conform(name, bronze_state(feeds, name, through, now)).dropDuplicates()
 
 
-def fact_state(feeds: FeedTables, name: str, through: str | None = None, now: str | None = None) -> DataFrame:
-    """A conformed keyed fact after replaying all batches up to ``through``, in one pass."""
+def fact_state(
+    feeds: FeedTables, name: str, through: str | None = None, now: str | None = None, together: Sequence[str] = ()
+) -> DataFrame:
+    """A conformed keyed fact after replaying all batches up to ``through``, in one pass.
+
+    ``together`` names key columns whose rows should end up in one partition, for later steps on them.
+    """
     spec = FEEDS[name]
     rows = conform(name, bronze_state(feeds, name, through, now))
-    return latest_per_key(rows, spec.keys, LOAD_BATCH, ignore=[LOAD_TS])
+    return latest_per_key(rows, spec.keys, LOAD_BATCH, ignore=[LOAD_TS], together=together)
 
 
 def fact_batch_source(name: str, conformed_batch: DataFrame) -> DataFrame:

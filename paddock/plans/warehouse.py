@@ -308,9 +308,10 @@ def _with_standing_batch(batches: DataFrame, name: str, now: str | None) -> Data
 _FROM_PUBLISHED = (("gold", "race_results"), ("gold", "drivers_standings"), ("gold", "constructor_standings"))
 
 
-def backfill(wh: Warehouse, feeds: FeedTables, through: str, now: str | None = None, tables=ALL_TABLES) -> None:
-    """Write every table's state after ``through`` (one set-based job per table) and log the
-    batches it covers as committed, so incremental loads can continue from there."""
+def write_states(
+    wh: Warehouse, feeds: FeedTables, through: str | None = None, now: str | None = None, tables=ALL_TABLES
+) -> None:
+    """Write every table's state after ``through`` (default: the latest batch), one set-based job per table."""
     wh.create_layers()
     published = None
     shared = [t for t in tables if t in _FROM_PUBLISHED]
@@ -329,6 +330,12 @@ def backfill(wh: Warehouse, feeds: FeedTables, through: str, now: str | None = N
         else:
             df = table_state(feeds, layer, name, through, now)
         create_table(df, wh.table(layer, name), _layout(layer, name), wh.path(layer, name))
+
+
+def backfill(wh: Warehouse, feeds: FeedTables, through: str, now: str | None = None, tables=ALL_TABLES) -> None:
+    """Write every table's state after ``through`` and log the batches it covers as committed,
+    so incremental loads can continue from there."""
+    write_states(wh, feeds, through, now, tables)
     covered = [b for b in feeds.batch_list() if b <= through]
     rows = [(b, layer, name) for b in covered for layer, name in tables]
     if rows:

@@ -30,9 +30,9 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # Race-partitioned tables have thousands of partition folders; list them from the
-        # driver's thread pool instead of launching a one-task-per-folder listing job.
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        # Race-partitioned tables have thousands of partition folders; list them in as many
+        # tasks as a shuffle has, instead of one task a folder.
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(shuffle_partitions))
         .getOrCreate()
     )
 

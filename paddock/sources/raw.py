@@ -58,7 +58,3 @@ class FeedTables:
 
     def last_batch(self) -> str:
         return self.batch_list()[-1]
-
-
-def feed_tables(spark: SparkSession, root: str) -> FeedTables:
-    return FeedTables(spark, root)

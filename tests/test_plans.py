@@ -61,3 +61,9 @@ def test_upsert_reads_only_touched_partitions(spark, tmp_path):
     p = plan(target)
     assert "PartitionFilters: [isnotnull(race_id" in p or "PartitionFilters: [race_id" in p
     assert len(races) >= 1
+
+
+def test_laps_are_read_once_and_shuffled_once(spark):
+    p = plan(E.driver_race_lap_stats(spark, data_dir("sf0.001")))
+    p = p.split("== Initial Plan ==")[-1]
+    assert p.count("FileScan") == 1 and p.count("Exchange") == 1

@@ -2,9 +2,14 @@
 
 from pyspark.sql import functions as F
 
+from paddock.operators.compaction import compact_table
 from paddock.operators.sinks import ensure_database, replace_partition_rows, write_files
 
 
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_evolving_append_reads_old_rows_as_null(spark, scratch):
     ensure_database(spark, "sink_tests")
     table = "sink_tests.laps_evolving"
@@ -35,3 +40,20 @@ def test_file_export_registers_nothing(spark, scratch):
     write_files(df.limit(2), f"{scratch}/export")
     assert spark.read.parquet(f"{scratch}/export").count() == 2
     assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_compaction_leaves_fewer_files_behind_the_table_name(spark, scratch):
+    ensure_database(spark, "sink_tests")
+    table = "sink_tests.small_files"
+    rows = spark.range(60).selectExpr("id", "if(id % 3 = 0, null, id % 3) AS race_id")
+    for part in range(4):
+        some = rows.where(F.col("id") % 4 == part)
+        some.write.mode("append").partitionBy("race_id").format("parquet").option("path", f"{scratch}/laps").saveAsTable(table)
+    before = len(spark.table(table).inputFiles())
+    compact_table(spark, table, ["race_id"], f"{scratch}/compacted")
+    assert before > len(spark.table(table).inputFiles()) == 3
+    assert same_rows(spark.table(table), rows)
+    # later loads replace the compacted partitions
+    replace_partition_rows(spark.createDataFrame([(99, 1)], "id long, race_id long"), table, ["race_id"])
+    expected = rows.where("race_id IS NULL OR race_id != 1").union(spark.createDataFrame([(99, 1)], "id long, race_id long"))
+    assert same_rows(spark.table(table), expected)

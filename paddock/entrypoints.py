@@ -394,7 +394,10 @@ def compact_fact_partitions(spark: SparkSession, root: str, batch: str | None =
     batches = feeds.batch_list()
     batch = batch or batches[-1]
     earlier = [b for b in batches if b < batch]
-    wh = _warehouse_through(spark, feeds, "compact", earlier[-1] if earlier else None)
+    wh = _fresh_warehouse(spark, "compact")
+    wh.create_layers()
+    if earlier:
+        W.write_states(wh, feeds, earlier[-1], tables=[("bronze", "lap_times"), ("silver", "lap_times")])
     W.load_bronze(wh, feeds, "lap_times", batch)
     W.load_silver(wh, "lap_times", batch)
     table = wh.table("silver", "lap_times")

@@ -26,8 +26,8 @@ from paddock.llm.common import lookup_join, read_table, staged, word_hashes
 #: Items that are compared with all documents at once.
 BLOCK = 2_000
 RANK = 256
-#: Words in more than this share of the documents say nothing about where a passage comes from.
-COMMON = 0.1
+#: The weight of a word that stands in every text, so that items of frequent words only can still be near a stretch.
+LEAST_WEIGHT = 0.1
 #: Least cosine in the latent space between an item and a stretch of a document that is compared word by word. A stretch
 #: that is longer than the item counts as long as it, so that what stands around a short item doesn't hide it.
 NEAR = 0.6
@@ -58,25 +58,31 @@ def shared_in_order(length: int, places: dict[int, int], text: np.ndarray) -> fl
     return 1 - row.bit_count() / length
 
 
-def document_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many documents each of the sorted ``words`` occurs, and how many documents there are."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def copy_shares(docs: DataFrame) -> DataFrame:
+    """Each row's ``text`` and its ``share`` of the rows with the same text, so that the shares of equal texts add up to one."""
+    rows = docs.select("text", F.xxhash64("text").alias("same"))
+    copies = staged(rows.groupBy("same").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    return lookup_join(rows, copies, ["same"]).select("text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+
+
+def document_counts(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many different texts each of the sorted ``words`` occurs, and how many there are, from rows of ``text, share``."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, rows = np.zeros(len(shared.value) + 1, np.int64), 0
+        total = np.zeros(len(shared.value) + 1)
         for batch in batches:
-            for text in batch["text"]:
+            for text, share in zip(batch["text"], batch["share"]):
                 own = np.unique(word_hashes(text))
                 at = np.searchsorted(shared.value, own)
                 hit = at[shared.value[np.minimum(at, len(shared.value) - 1)] == own]
-                total[hit[hit < len(shared.value)]] += 1
-                rows += 1
-        total[-1] = rows
+                total[hit[hit < len(shared.value)]] += share
+                total[-1] += share
         yield pd.DataFrame({"word": np.flatnonzero(total), "n": total[total > 0]})
 
-    sums = docs.select("text").mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    sums = texts.mapInPandas(counted, "word long, n double").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(len(words) + 1, np.int64)
-    counts[sums["word"].to_numpy(np.int64)] = sums["n"]
+    counts[sums["word"].to_numpy(np.int64)] = sums["n"].round()
     return counts[:-1], int(counts[-1])
 
 
@@ -137,7 +143,7 @@ class Items:
             return []
         at = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
         known = self.words[at] == own
-        telling = np.flatnonzero(known & (self.weights[at] > 0.01))
+        telling = np.flatnonzero(known)
         if not len(telling):
             return []
         mass = np.append(0.0, np.cumsum(self.weights[at[telling]] ** 2))
@@ -173,15 +179,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     items = staged(benchmark.select("item_id", "text").where("text rlike '[^ \\t-\\r]'").withColumn("block", F.monotonically_increasing_id()), "benchmark")
     order = items.select("block").orderBy("block")
+    shares = copy_shares(docs)
     found, last = spark.createDataFrame([], schema), -1
     while rows := order.where(F.col("block") > last).limit(BLOCK).collect():
         part = items.where(F.col("block").between(last + 1, rows[-1].block))
         last = rows[-1].block
         local = part.orderBy("block").toPandas()
         words = np.unique(np.concatenate([word_hashes(t) for t in local["text"]]))
-        counts, n = document_counts(docs, words)
-        weights = np.where(counts > COMMON * n, 1e-3, np.log((n + 1) / (counts + 1)) + 1e-3)
-        block = Items(local["item_id"].astype(object).tolist(), local["text"].tolist(), words, weights, latent_words(part, words, weights))
+        counts, n = document_counts(shares, words)
+        weights = np.log((n + 1) / (counts + 1)) + LEAST_WEIGHT
+        block = Items(local["item_id"].astype(object).tolist(), local["text"].tolist(), words, weights, latent_words(part, words, weights, min(RANK, len(local))))
         found = found.union(search(texts, block, schema))
     return found
 

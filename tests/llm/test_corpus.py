@@ -103,6 +103,16 @@ def test_reworded_and_embedded_items_are_found(spark):
     assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - 2
 
 
+def test_items_that_many_documents_hold_are_found(spark):
+    """An item in a third of the rows, in copies and in different texts, and a table of three rows."""
+    item = prose(2000, 30) + ". The answer is number seven"
+    held = [f"{prose(i // 2, 80)} {item} {prose(60 + i // 2, 80)}" for i in range(20)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for texts, n in ((held + [prose(100 + i, 200) for i in range(40)], 20), ([held[0], prose(100, 200), prose(101, 200)], 1)):
+        found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+        assert {r.doc_id for r in found.collect()} == set(range(n))
+
+
 def test_packing_covers_all_tokens_without_gaps(spark, docs):
     rows = packing.pack(docs, packing.read_vocabulary()).collect()
     assert sum(r.piece == 0 for r in rows) == docs.count()

@@ -132,9 +132,12 @@ class Items:
         self.norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.vectors = vectors / self.norms[:, None]
         lengths = np.array([len(t) for t in self.texts])
-        self.span = int(np.median(lengths))
-        # A stretch with less weight than this in known words is too poor to be near any item.
-        self.least = PARTLY_IN_ORDER * min(float((weights[np.searchsorted(words, t)] ** 2).sum()) for t in self.texts) / 2
+        self.step = max(int(np.median(lengths)) // 4, 1)
+        mass = np.array([(weights[np.searchsorted(words, t)] ** 2).sum() for t in self.texts])
+        # Items of up to about the median length are compared with stretches of four steps, longer ones with stretches of
+        # twice, four times, ... as many. A stretch with less than the least weight in known words is too poor to be near any of them.
+        doublings = np.maximum(np.rint(np.log2(lengths / (4 * self.step))), 0).astype(int)
+        self.sizes = [(4 << int(k), np.flatnonzero(doublings == k), PARTLY_IN_ORDER * mass[doublings == k].min() / 2) for k in np.unique(doublings)]
 
     def leaks(self, text: str | None) -> list[tuple[int, float, float]]:
         """Item number, share of the item in order and share of its answer, for each item that the text holds."""
@@ -142,34 +145,43 @@ class Items:
         if not len(own):
             return []
         at = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
-        known = self.words[at] == own
-        telling = np.flatnonzero(known)
+        telling = np.flatnonzero(self.words[at] == own)
         if not len(telling):
             return []
-        mass = np.append(0.0, np.cumsum(self.weights[at[telling]] ** 2))
-        step = max(self.span // 4, 1)
-        starts = np.arange(0, max(len(own) - self.span, 0) + step, step)
-        ends = np.minimum(starts + self.span, len(own))
-        first, last = np.searchsorted(telling, starts), np.searchsorted(telling, ends)
-        rich = np.flatnonzero(mass[last] - mass[first] >= self.least)
-        if not len(rich):
+        at = at[telling]
+        steps = -(-len(own) // self.step)
+        mass = np.append(0.0, np.cumsum(np.bincount(telling // self.step, self.weights[at] ** 2, steps)))
+        if all((mass[np.minimum(np.arange(steps) + size, steps)] - mass[:-1]).max() < least for size, _, least in self.sizes):
             return []
-        sums = np.zeros((len(telling) + 1, self.latent.shape[1]), np.float32)
-        np.cumsum(self.latent[at[telling]], axis=0, out=sums[1:])
-        vectors = sums[last[rich]] - sums[first[rich]]
-        cosines = vectors @ self.vectors.T / np.minimum(np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9, self.norms)
-        nearest = cosines.argmax(axis=0)
-        best: dict[int, tuple[float, float]] = {}
-        for item in np.flatnonzero(cosines.max(axis=0) >= NEAR):
-            window = nearest[item]
-            length = self.in_order[item][0]
-            around = own[max(starts[rich[window]] - length, 0) : ends[rich[window]] + length]
-            share = shared_in_order(*self.in_order[item], around)
-            if share >= PARTLY_IN_ORDER:
-                found = shared_in_order(*self.answers[item], around) if self.answers[item][0] >= ANSWER_WORDS else 0.0
-                if share >= IN_ORDER or found >= ANSWER:
-                    best[item] = share, found
-        return [(item, *shares) for item, shares in best.items()]
+        filled, first = np.unique(telling // self.step, return_index=True)
+        sums = np.zeros((steps + 1, self.latent.shape[1]))
+        sums[filled + 1] = np.add.reduceat(self.latent.take(at, axis=0), first, axis=0)
+        np.cumsum(sums, axis=0, out=sums)
+        found = []
+        for size, items, least in self.sizes:
+            starts = np.arange(max(steps - size, 0) + 1)
+            ends = np.minimum(starts + size, steps)
+            rich = np.flatnonzero(mass[ends] - mass[starts] >= least)
+            vectors = (sums[ends[rich]] - sums[starts[rich]]).astype(np.float32)
+            cosines = vectors @ self.vectors[items].T / np.minimum(np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9, self.norms[items])
+            for i in np.flatnonzero((cosines >= NEAR).any(axis=0)):
+                near = np.flatnonzero(cosines[:, i] >= NEAR)
+                for start in rich[near[np.argsort(-cosines[near, i], kind="stable")]]:
+                    shares = self.compared(items[i], own, start * self.step, (start + size) * self.step)
+                    if shares:
+                        found.append((int(items[i]), *shares))
+                        break
+        return found
+
+    def compared(self, item: int, own: np.ndarray, start: int, end: int) -> tuple[float, float] | None:
+        """The shares of an item and of its answer that stand in order around a stretch of words, if they make a leak."""
+        length = self.in_order[item][0]
+        around = own[max(start - length, 0) : end + length]
+        share = shared_in_order(*self.in_order[item], around)
+        if share < PARTLY_IN_ORDER:
+            return None
+        answer = shared_in_order(*self.answers[item], around) if self.answers[item][0] >= ANSWER_WORDS else 0.0
+        return (share, answer) if share >= IN_ORDER or answer >= ANSWER else None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

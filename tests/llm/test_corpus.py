@@ -113,6 +113,15 @@ def test_items_that_many_documents_hold_are_found(spark):
         assert {r.doc_id for r in found.collect()} == set(range(n))
 
 
+def test_items_are_found_beside_stretches_that_repeat_their_words(spark):
+    words = [f"rare{i}" if i % 2 == 0 else f"w{i}" for i in range(32)]
+    reworded = " ".join("other" if i % 5 == 2 else w for i, w in enumerate(words))
+    texts = [f"{prose(1, 90)} {reworded} {prose(2, 90)} {' '.join(words[:6:2] * 12)} {prose(3, 90)}"] + [prose(100 + i, 200) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()] == [0]
+
+
 def test_packing_covers_all_tokens_without_gaps(spark, docs):
     rows = packing.pack(docs, packing.read_vocabulary()).collect()
     assert sum(r.piece == 0 for r in rows) == docs.count()

@@ -3,8 +3,9 @@
 A message's lines have quote levels by the ``>`` before them. Each paragraph of a level is
 hashed without its white space, case and punctuation. A quoted paragraph links to the first
 message of the same mailbox that holds it as its own text. The message quoted at the first level is the one
-replied to; deeper levels lead on to the start of the thread. Messages come back in reply order:
-sorted by the path of messages from the thread's start to their own.
+replied to. Deeper levels tell the same of the messages quoted before them, where those quote nothing themselves.
+Replies are followed up to the thread's start, however little each message quotes. Messages come back in reply
+order: sorted by the path of messages from the thread's start to their own.
 
 Null texts are messages without text. A message that quotes nothing known starts a thread.
 Repeated rows are handled alike, and a repeated message number counts as one message.
@@ -38,6 +39,29 @@ def paragraphs(text: Column) -> Column:
     )
 
 
+def replies(quoted: DataFrame) -> DataFrame:
+    """The message ``reply_to`` that each message ``box, at`` answers, from the ``source`` of its quotations at each ``level``."""
+    levels = quoted.groupBy("row", "box", "at", "level").agg(F.max("source").alias("source"))
+    chains = levels.groupBy("row", "box", "at").agg(F.sort_array(F.collect_list(F.struct("level", "source"))).alias("chain"))
+    answered = lambda q, i: F.struct(F.coalesce(F.get("chain", i - 1)["source"], "at").alias("at"), q["source"].alias("source"), (-i).alias("near"))
+    links = chains.select("box", F.explode(F.transform("chain", answered)).alias("link")).select("box", "link.*").where("source < at")
+    return links.groupBy("box", "at").agg(F.max_by("source", F.struct("near", "source")).alias("reply_to"))
+
+
+def thread_paths(answers: DataFrame) -> DataFrame:
+    """The ``path`` from the thread's start to each message of ``box, at, reply_to``.
+
+    Each round joins every unfinished path to that of the message before its first one, so the
+    paths double in length and a thread takes as many rounds as its depth has binary digits.
+    """
+    paths = staged(answers.select("box", "at", "reply_to", F.col("reply_to").alias("before"), F.array("at").alias("path")), "thread-paths")
+    while not paths.where("before is not null").isEmpty():
+        upper = paths.select("box", F.col("at").alias("before"), F.col("before").alias("next"), F.col("path").alias("start"))
+        longer = paths.where("before is not null").join(upper, ["box", "before"]).select("box", "at", "reply_to", F.col("next").alias("before"), F.concat("start", "path").alias("path"))
+        paths = staged(paths.where("before is null").union(longer), "thread-paths")
+    return paths.drop("before")
+
+
 def link_quotes(messages: DataFrame, mailbox: str = "conv_id", number: str = "turn", text: str = "text") -> DataFrame:
     """Each message's own columns in ``message``, with ``reply_to``, ``path`` and its ``own_text`` without quotations."""
     parts = staged(
@@ -49,13 +73,12 @@ def link_quotes(messages: DataFrame, mailbox: str = "conv_id", number: str = "tu
     each = parts.select("row", "box", "at", F.explode("parts").alias("p")).select("row", "box", "at", "p.level", "p.hash").where("hash is not null")
     sources = each.where("level = 0").groupBy("box", "hash").agg(F.min("at").alias("source"))
     quoted = each.where("level > 0").join(sources, ["box", "hash"]).where("source < at")
-    linked = quoted.groupBy("row").agg(
-        F.max_by("source", F.struct(-F.col("level"), "source")).alias("reply_to"), F.sort_array(F.collect_set("source")).alias("before")
-    )
+    messages_once = parts.select("box", "at").where("box is not null and at is not null").distinct()
+    paths = thread_paths(messages_once.join(replies(quoted), ["box", "at"], "left"))
     own = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
-    return parts.join(linked, "row", "left").select(
+    return parts.join(paths, ["box", "at"], "left").select(
         "message", "reply_to",
-        F.concat(F.coalesce("before", F.array().cast(parts.schema["at"].dataType.simpleString().join(["array<", ">"]))), F.array("at")).alias("path"),
+        F.coalesce("path", F.array("at")).alias("path"),
         F.trim(F.regexp_replace(own, "\\n{3,}", "\n\n"), F.lit(" \n\t\r")).alias("own_text"),
     )
 

@@ -185,6 +185,13 @@ def test_quotations_lead_to_their_messages(spark):
     assert found == {(1, 0): (None, 0, first), (1, 1): (0, 1, second), (1, 2): (1, 2, "Fine."), (1, 3): (None, 0, ""), (None, 0): (None, 0, "x")}
 
 
+def test_replies_are_followed_to_the_start_of_the_thread(spark):
+    """Mails made up for the test. Each quotes one message at most, but the last one also shows what the silent one before it answers."""
+    rows = [(1, 1, "Who comes?"), (1, 2, "I do.\n> Who comes?"), (1, 3, "Good.\n> I do."), (1, 4, "Not me.\n> Who comes?"), (1, 5, "See you."), (1, 6, "Bye.\n> See you.\n> > Good.")]
+    mails = spark.createDataFrame([(c, t, "a", x) for c, t, x in rows], "conv_id long, turn long, role string, text string")
+    assert [(r.turn, r.reply_to, r.depth) for r in quotes.reply_ordered(mails).collect()] == [(1, None, 0), (2, 1, 1), (3, 2, 2), (5, 3, 3), (6, 5, 4), (4, 1, 1)]
+
+
 def test_toxic_words_are_learned(spark):
     """The insults are made-up words."""
     r = random.Random(1)

@@ -91,8 +91,10 @@ def blocks(page: str) -> list[Block]:
                     links -= stack.pop()[0] == "a"
                 links -= stack.pop()[0] == "a"
         elif tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            # Of these, only an svg can be closed by a slash in its own tag.
+            if tag != "svg" or not match[3].endswith("/"):
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
         elif tag == "br":
             if current:
                 current.parts.append(" ")

@@ -177,6 +177,11 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_text_after_an_empty_drawing_is_kept():
+    page = '<article><p>Before the icon.</p><svg class="icon"/><p>After the icon.</p><svg><text>No</text></svg><p>At the end.</p></article>'
+    assert main_text.main_text(page) == "Before the icon.\n\nAfter the icon.\n\nAt the end."
+
+
 def test_quotations_lead_to_their_messages(spark):
     first, second = "Shall we meet on Monday?\n\nI am free.", "Yes, at ten."
     third = f"Fine.\n\n> {second}\n>\n> > Shall we meet\n> > on Monday?"

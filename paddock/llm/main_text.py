@@ -32,6 +32,8 @@ BLOCKS = set(
 )
 #: Elements that end an open one of the same kind, as their end tags may be left out.
 SELF_CLOSING = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
+#: Elements that hold the article. Further ones inside them can be comments.
+WHOLE = {"article", "main"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "fieldset"}
 #: Words in class, id and role names that mark what isn't the article.
 BOILERPLATE_NAMES = set(
@@ -41,7 +43,14 @@ BOILERPLATE_NAMES = set(
     "skip social sponsor sponsored subscribe subscription tags toc toolbar tracking widget".split()
 )
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story", "text", "prose"}
+#: Names that mark an article element as a reader's comment.
+REPLY_NAMES = {"comment", "reply"}
 NEVER = -50.0
+#: What each container with a boilerplate name adds; text can outweigh it.
+NAMED = -4.0
+#: With these words, a name tells what stands beside the text or how it is laid out ("has-sidebar"), and adds less.
+LAYOUT_NAMES = {"has", "with", "no", "without", "wrap", "layout", "page", "fixed"}
+LAID_OUT = -1.0
 FOLLOWS, SIBLINGS = 0.6, 0.8
 
 
@@ -105,7 +114,7 @@ def blocks(page: str) -> list[Block]:
                     links -= sum(x[0] == "a" for x in stack[depth:])
                     del stack[depth:]
             number += 1
-            stack.append((tag, number, prior_of(tag, match[3], stack[-1][2])))
+            stack.append((tag, number, prior_of(tag, match[3], stack[-1][2], any(x[0] in WHOLE for x in stack))))
             links += tag == "a"
         if tag in BLOCKS:
             current = None
@@ -114,18 +123,23 @@ def blocks(page: str) -> list[Block]:
     return [b for b in found if b.text()]
 
 
-def prior_of(tag: str, attributes: str, outer: float) -> float:
-    """What an element says about the text that it holds, given what its container says."""
+def prior_of(tag: str, attributes: str, outer: float, in_whole: bool) -> float:
+    """What an element says about the text that it holds, given what its container says and whether an article or main element holds it."""
     if outer <= NEVER or tag in BOILERPLATE_TAGS or tag == "header" and outer <= 0:
         return NEVER
-    if tag in ("article", "main"):
+    if tag in WHOLE and outer >= 0:
         return max(outer, 3.0)
-    if attributes and tag not in ("html", "body"):
+    if tag in ("html", "body"):
+        return outer
+    names = set()
+    if attributes:
         names = {w for m in NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())}
-        if names & BOILERPLATE_NAMES:
-            return NEVER
-        if names & CONTENT_NAMES:
-            return max(outer, 2.0)
+    if tag in WHOLE and not in_whole and not names & REPLY_NAMES:
+        return 3.0
+    if names & BOILERPLATE_NAMES:
+        return max(min(outer, 0.0) + (LAID_OUT if names & LAYOUT_NAMES else NAMED), NEVER / 2)
+    if names & CONTENT_NAMES:
+        return max(outer, 2.0) if outer >= 0 else outer + 2.0
     return outer
 
 

@@ -177,6 +177,17 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    """The comment is made up for the test."""
+    long = "A paragraph of the article, which goes on for a while and has more than a few words in it, so that it is text by itself."
+    comments = '<div id="comments"><ol class="comment-list"><li class="comment"><article class="comment-body"><p>I read it all, and I liked it.</p></article></ol></div>'
+    ad = '<div class="ad">Buy it now, it is cheap.</div>'
+    for wrapper in ("has-sidebar", "content-sidebar-wrap", "header-fixed"):
+        for inner in ("article", "main", "div"):
+            page = f'<div class="{wrapper}"><{inner}><p>{long}</p><p>{long}</p>{ad}<p>{long}</p></{inner}>{comments}</div>'
+            assert main_text.main_text(page) == "\n\n".join([long] * 3), (wrapper, inner)
+
+
 def test_text_after_an_empty_drawing_is_kept():
     page = '<article><p>Before the icon.</p><svg class="icon"/><p>After the icon.</p><svg><text>No</text></svg><p>At the end.</p></article>'
     assert main_text.main_text(page) == "Before the icon.\n\nAfter the icon.\n\nAt the end."

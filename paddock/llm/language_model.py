@@ -3,11 +3,13 @@
 Words are assigned to classes by exchange: each frequent word moves to the class in which the
 likelihood of the class bigrams is highest, until no word moves. The probability of a word is
 then that of its class after the previous word's class, times that of the word within its
-class. Rare words share a class of their own, in which words never seen have the share that
-words seen once have in the corpus.
+class. The most frequent words are clustered so; every other word but the rarest then joins the
+class that its neighbours make likeliest. The rarest words share a class of their own, in which
+words never seen have the share that words seen once have in the corpus.
 
-Words are counted over the whole corpus and stay a distributed table. Only the most frequent
-ones, a number fixed by parameters, are held by every task and clustered.
+Words are counted over the whole corpus and stay a distributed table with their classes. Every
+task holds the most frequent ones; the others are looked up by joins. The number of classes
+grows with the vocabulary.
 
 Null and empty texts consist of one end token. Repeated rows are scored alike.
 """
@@ -27,7 +29,10 @@ from paddock.llm.common import read_table, staged, word_hashes
 KNOWN_WORDS = 200_000
 #: Most frequent words, which exchange clustering assigns to classes.
 CLUSTERED_WORDS = 1_000
+#: Least number of classes.
 CLASSES = 40
+#: Words with this count or more have a class by their neighbours.
+PLACED_FROM = 5
 SWEEPS = 12
 #: Stands for the end token among the hashes of words.
 END = np.uint64(1)
@@ -128,66 +133,159 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return of
 
 
+def class_number(vocabulary: int) -> int:
+    """How many classes a vocabulary has: its cube root, so that their bigrams grow with the text but slower than it."""
+    return max(CLASSES, round(vocabulary ** (1 / 3)))
+
+
+def placed_words(texts: DataFrame, core: Known, kinds: np.ndarray, table: np.ndarray) -> DataFrame:
+    """``word, kind`` for each word outside the core with a count of ``PLACED_FROM`` or more: the class in which it is likeliest.
+
+    What counts is how often the word follows and precedes each class of core words. ``table``
+    holds the bigrams of these classes, the last of which stands for all words outside the core.
+    """
+    size, classes = len(kinds) - 1, len(table)
+    shared = texts.sparkSession.sparkContext.broadcast((core, kinds))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, of = shared.value
+        for batch in batches:
+            if len(batch):
+                words = np.concatenate([np.array([END]), *[tokens(t) for t in batch["text"]]])
+                at, found = known.find(words)
+                near = np.full(len(words), of[size])
+                near[found] = of[known.places[at[found]]]
+                # End tokens stand first and last, so every other word has one before and after it.
+                i = np.flatnonzero(~found[1:-1]) + 1
+                others, number = np.unique(words[i], return_inverse=True)
+                slots, n = np.unique(np.concatenate([number * 2 * classes + near[i - 1], number * 2 * classes + classes + near[i + 1]]), return_counts=True)
+                yield pd.DataFrame({"word": others[slots // (2 * classes)].view(np.int64), "slot": slots % (2 * classes), "n": n})
+
+    steps, onward = np.log(table / table.sum(1, keepdims=True)), np.log(table.T / table.sum(1))
+    gains = np.concatenate([steps - np.log(table.sum(0)), onward])[:, : classes - 1]
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            best = [int(np.argmax(np.asarray(n) @ gains[np.asarray(slots)])) for slots, n in zip(batch["slots"], batch["ns"])]
+            yield pd.DataFrame({"word": batch["word"], "kind": np.array(best, np.int32)})
+
+    sums = texts.select("text").mapInPandas(counted, "word long, slot int, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    near = sums.groupBy("word").agg(F.sum("n").alias("both"), F.collect_list(F.struct("slot", "n")).alias("near")).where(F.col("both") >= 2 * PLACED_FROM)
+    return near.select("word", F.col("near.slot").alias("slots"), F.col("near.n").alias("ns")).mapInPandas(chosen, "word long, kind int")
+
+
+def kind_pairs(words: np.ndarray, known: Known) -> dict[str, np.ndarray]:
+    """Bigrams ``first, second`` with the classes of known words and their number ``n``.
+
+    The class is -1 for words that have to be looked up. A known word beside one of these is
+    given by the other's hash, which spreads the lookups; between known words only classes count.
+    """
+    at, found = known.find(words)
+    kinds = np.full(len(words), -1)
+    kinds[found] = known.kinds[at[found]]
+    first, second = words[:-1].view(np.int64), words[1:].view(np.int64)
+    k, m = kinds[:-1], kinds[1:]
+    both = (k >= 0) & (m >= 0)
+    width = int(known.kinds.max(initial=0)) + 1
+    pairs, n = np.unique(k[both] * width + m[both], return_counts=True)
+    a, b = np.where(k >= 0, second, first)[~both], np.where(m >= 0, first, second)[~both]
+    return {
+        "first": np.concatenate([pairs, a]), "second": np.concatenate([pairs, b]),
+        "k": np.concatenate([pairs // width, k[~both]]), "m": np.concatenate([pairs % width, m[~both]]), "n": np.concatenate([n, np.ones(len(a), np.int64)]),
+    }
+
+
 class ClassModel:
-    """Word counts of a corpus and its class bigrams."""
+    """Word counts of a corpus, the classes of its words and their bigrams."""
 
     def __init__(self, texts: DataFrame):
-        self.counts = staged(word_counts(texts), "word-counts")
-        total = self.counts.agg(F.sum("n"), F.count("*"), F.coalesce(F.sum((F.col("n") == 1).cast("long")), F.lit(0))).first()
+        counts = staged(word_counts(texts), "word-counts")
+        total = counts.agg(F.sum("n"), F.count("*"), F.coalesce(F.sum((F.col("n") == 1).cast("long")), F.lit(0))).first()
         self.tokens, self.vocabulary, self.once = total[0] or 0, total[1], total[2]
-        top = self.counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
-        self.known = Known(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64))
-        size = min(CLUSTERED_WORDS, len(top))
-        pairs = bigram_counts(texts, self.known, size)
-        self.classes = exchange(pairs)
-        member = np.eye(CLASSES + 1)[self.classes]
-        table = member.T @ pairs @ member + 0.5
+        top = counts.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
+        core = Known(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64))
+        pairs = bigram_counts(texts, core, len(top))
+        self.rare_kind = class_number(self.vocabulary)
+        kinds = exchange(pairs, self.rare_kind)
+        member = np.eye(self.rare_kind + 1)[kinds]
+        placed = placed_words(texts, core, kinds, member.T @ pairs @ member + 0.5)
+        clustered = texts.sparkSession.createDataFrame(list(zip(top["word"].tolist(), kinds[:-1].tolist())), "word long, kind int")
+        self.words = staged(counts.join(placed.union(clustered), "word", "left").select("word", "n", F.coalesce("kind", F.lit(self.rare_kind)).alias("kind")), "word-classes")
+        most = self.words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+        self.known = Known(most["word"].to_numpy(np.int64).view(np.uint64), most["n"].to_numpy(np.int64))
+        self.known.kinds = most["kind"].to_numpy(np.int64)[self.known.places]
+        sizes = np.zeros(self.rare_kind + 1)
+        for r in self.words.groupBy("kind").agg(F.sum("n").alias("n")).collect():
+            sizes[r.kind] = r.n
+        # Words never seen have the share of the rare class that words seen once have in the corpus.
+        sizes[self.rare_kind] += max(self.once, 1)
+        self.sizes = np.log10(np.maximum(sizes, 1))
+        table = np.full((self.rare_kind + 1, self.rare_kind + 1), 0.5)
+        for r in self.class_pairs(texts).groupBy("k", "m").agg(F.sum("n").alias("n")).collect():
+            table[r.k, r.m] += r.n
         self.steps = np.log10(table / table.sum(1, keepdims=True))
-        sums = member.T @ pairs.sum(0)
-        # A frequent word's share of its class; what rare words share, words never seen included, is left to their own counts.
-        self.within = np.log10(np.maximum(pairs.sum(0), 0.5) / np.maximum(member @ sums, 0.5))
-        self.rare = max(float(sums[CLASSES]), 1.0) + max(self.once, 1)
+
+    def looked_up(self, pairs: DataFrame) -> DataFrame:
+        """Bigrams with the classes of all their words; those of words never seen are the rare one."""
+        kind = lambda own, found: F.when(F.col(own) >= 0, F.col(own)).otherwise(F.coalesce(found, F.lit(self.rare_kind))).cast("int").alias(own)
+        open_pairs = pairs.where("k < 0 or m < 0")
+        for word, own in (("first", "k"), ("second", "m")):
+            table = self.words.select(F.col("word").alias(word), F.col("kind").alias("found"))
+            rest = [c for c in pairs.columns if c != own]
+            open_pairs = open_pairs.join(table, word, "left").select(*rest, kind(own, F.col("found")))
+        return pairs.where("k >= 0 and m >= 0").unionByName(open_pairs)
+
+    def class_pairs(self, texts: DataFrame) -> DataFrame:
+        """How often classes ``k, m`` follow each other in the texts, in parts."""
+        shared = texts.sparkSession.sparkContext.broadcast(self.known)
+
+        def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    yield pd.DataFrame(kind_pairs(np.concatenate([np.array([END]), *[tokens(t) for t in batch["text"]]]), shared.value))
+
+        return self.looked_up(staged(texts.select("text").mapInPandas(counted, "first long, second long, k int, m int, n long"), "class-pairs"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score`` for each row of ``doc_id, text``."""
-        shared = docs.sparkSession.sparkContext.broadcast((self.known, self.classes, self.steps, self.within))
-        rare, floor = self.rare, self.tokens + ADDED * (self.vocabulary + 1)
-        unseen = np.log10(max(self.once, 1) / rare)
+        shared = docs.sparkSession.sparkContext.broadcast((self.known, self.steps, self.sizes))
+        floor = self.tokens + ADDED * (self.vocabulary + 1)
 
         def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            known, classes, steps, within = shared.value
-            size = len(classes) - 1
+            known, steps, sizes = shared.value
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
                     words = tokens(text)
                     at, found = known.find(words)
                     counts = known.counts[at[found]] if found.any() else np.zeros(0)
-                    place = np.full(len(words), size)
-                    place[found] = np.minimum(known.places[at[found]], size)
-                    kinds = classes[place]
-                    common = place < size
-                    score = steps[np.append(kinds[-1], kinds[:-1]), kinds].sum() + within[place[common]].sum()
-                    score += np.log10(counts[~common[found]] / rare).sum()
+                    pairs = kind_pairs(np.append(END, words), known)
+                    closed = (pairs["k"] >= 0) & (pairs["m"] >= 0)
+                    score = (steps[pairs["k"][closed], pairs["m"][closed]] * pairs["n"][closed]).sum()
+                    score += (np.log10(counts) - sizes[known.kinds[at[found]]]).sum() if found.any() else 0.0
                     others, times = np.unique(words[~found], return_counts=True)
                     base = np.log10((counts + ADDED) / floor).sum()
-                    rows.append((doc_id, len(words), int(found.sum()), base, score, others.view(np.int64), times))
-                out = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "found", "base", "partial", "others", "times"])
+                    rows.append((doc_id, len(words), int(found.sum()), base, score, others.view(np.int64), times, *(pairs[c][~closed] for c in ("first", "second", "k", "m"))))
+                out = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "found", "base", "partial", "others", "times", "first", "second", "k", "m"])
                 out["doc_id"] = out["doc_id"].astype("Int64")
                 yield out
 
-        schema = "doc_id long, n_tokens long, found long, base double, partial double, others array<long>, times array<long>"
+        schema = "doc_id long, n_tokens long, found long, base double, partial double, others array<long>, times array<long>, first array<long>, second array<long>, k array<int>, m array<int>"
         numbered = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(measured, schema).withColumn("row", F.monotonically_increasing_id())
         parts = staged(numbered, "text-scores")
         others = parts.select("row", F.explode(F.arrays_zip("others", "times")).alias("o")).select("row", F.col("o.others").alias("word"), F.col("o.times").alias("times"))
         n = F.coalesce("n", F.lit(0))
-        looked_up = others.join(self.counts, "word", "left").groupBy("row").agg(
-            F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more"),
-            F.sum(F.col("times") * F.log10((n + ADDED) / floor)).alias("more_base"),
-            F.sum(F.col("times") * F.when(n > 0, F.log10(n / rare)).otherwise(float(unseen))).alias("more_score"),
+        size = F.get(F.lit(self.sizes.tolist()), F.coalesce("kind", F.lit(self.rare_kind)))
+        found = others.join(self.words, "word", "left").select(
+            "row", F.when(n > 0, F.col("times")).otherwise(0).alias("more"), (F.col("times") * F.log10((n + ADDED) / floor)).alias("more_base"),
+            (F.col("times") * (F.log10(F.when(n > 0, n).otherwise(max(self.once, 1))) - size)).alias("more_score"),
         )
+        pairs = parts.select("row", F.explode(F.arrays_zip("first", "second", "k", "m")).alias("p")).select("row", "p.*")
+        steps = docs.sparkSession.createDataFrame([(k, m, float(x)) for (k, m), x in np.ndenumerate(self.steps)], "k int, m int, step double")
+        moves = self.looked_up(pairs).join(F.broadcast(steps), ["k", "m"]).select("row", F.lit(0).alias("more"), F.lit(0.0).alias("more_base"), F.col("step").alias("more_score"))
+        looked_up = found.union(moves).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more", "more_base", "more_score")])
         plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-        return parts.drop("others", "times").join(looked_up, "row", "left").select(
+        return parts.select("row", "doc_id", "n_tokens", "found", "base", "partial").join(looked_up, "row", "left").select(
             "doc_id", "n_tokens", plus("found", "more").alias("n_known"), plus("base", "more_base").alias("base_score"), plus("partial", "more_score").alias("score")
         )
 

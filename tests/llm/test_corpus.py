@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, main_text, packing, quality, quotes, similar_sets, toxicity, url_rules, warc
+from paddock.llm import decontamination, language_model, main_text, packing, quality, quotes, similar_sets, toxicity, url_rules, warc
 from paddock.llm.language_model import ClassModel
 
 SCHEMA = "doc_id long, text string, source string, kept string"
@@ -149,6 +149,21 @@ def test_language_model_beats_word_frequencies_on_unseen_text(spark):
     assert all(r.n_tokens == 1 for r in rows if r.doc_id == 60)
 
 
+def test_words_outside_the_core_have_classes(spark, monkeypatch):
+    """Words of two kinds alternate. Scores don't depend on how many words the tasks hold."""
+    r = random.Random(4)
+    texts = [" ".join(f"{'ab'[j % 2]}{min(int(r.paretovariate(0.4)), 10**6) % 1500}" for j in range(400)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(language_model, "CLUSTERED_WORDS", 100)
+    model = ClassModel(docs)
+    often = model.words.where("n >= 5")
+    assert often.count() > 700 and often.where(F.col("kind") == model.rare_kind).count() == 0
+    whole = {r.doc_id: r.score for r in model.score(docs).collect()}
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 150)
+    assert {r.doc_id: r.score for r in ClassModel(docs).score(docs).collect()} == pytest.approx(whole)
+    assert language_model.class_number(10**6) > language_model.class_number(10**5)
+
+
 def test_archives_give_back_every_page(spark, scratch):
     pages = spark.createDataFrame([(2, "http://a b/", "<p>é</p>\r\n\r\nx"), (1, None, "<p>é</p>\r\n\r\nx"), (3, "u", None), (None, "v", ""), (4, "w", "y" * 100_000)], "page_id long, url string, html string")
     warc.write_archives(pages, f"{scratch}/whole")

@@ -38,6 +38,8 @@ LOOKALIKES = bytes.maketrans(b"013457@$!|", b"oleastasil")
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 SPACED = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 INSIDE = re.compile(rb"[A-Za-z][0-9@$*!]+[A-Za-z]")
+#: A character that could stand for a letter, next to one.
+DISGUISED = re.compile(rb"[A-Za-z\x80-\xff][013457@$!|]|[013457@$!|][A-Za-z\x80-\xff]")
 CHAR_KINDS = np.zeros(256, np.uint8)
 CHAR_KINDS[65:91] = 1
 CHAR_KINDS[97:123] = 2
@@ -107,11 +109,12 @@ def feature_column(lexicon: list[str], text: Column) -> Column:
             n = max(len(raw.split()), 1)
             found = hits(plain)
             mixed = len(INSIDE.findall(raw))
-            hidden = len(hits(spaced(lowered.translate(LOOKALIKES)))) - len(found) if mixed else 0
+            # Places are compared, as a plain word before an exclamation mark may be found in the plain text only.
+            hidden = len(set(hits(spaced(lowered.translate(LOOKALIKES)))) - set(found)) if DISGUISED.search(raw) else 0
             near = sum(1 for at in found if SECOND_PERSON.search(plain, max(at - 40, 0), at + 40))
             kinds = np.bincount(CHAR_KINDS[np.frombuffer(raw, np.uint8)], minlength=4)
             letters = max(kinds[1] + kinds[2], 1)
-            return len(found) / n, len(found), max(hidden, 0), near, kinds[1] / letters, kinds[3] / n, mixed / n
+            return len(found) / n, len(found), hidden, near, kinds[1] / letters, kinds[3] / n, mixed / n
 
         for texts in batches:
             yield pd.DataFrame([of(t) for t in texts], columns=FEATURES, dtype=float)

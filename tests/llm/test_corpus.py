@@ -234,6 +234,13 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.fitted_model(table.limit(0), table.limit(0)).score(table.limit(3)).count() == 3
 
 
+def test_words_disguised_at_their_ends_are_found(spark):
+    """The insults are made-up words."""
+    texts = spark.createDataFrame([(0, "you $onkel"), (1, "you grumpa$$ and zonk!"), (2, "you sonkel!"), (3, "all is well!")], "i long, text string")
+    found = texts.select("i", toxicity.feature_column([" grumpass ", " sonkel", " zonk "], F.col("text")).alias("f")).select("i", "f.obfuscated").collect()
+    assert dict(map(tuple, found)) == {0: 1, 1: 1, 2: 0, 3: 0}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from paddock.llm.common import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 NONE = 1 << 62
 
 
@@ -80,7 +80,7 @@ def merged(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -
     return [s for s in symbols if s is not None]
 
 
-class Codec(dict):
+class Encoder(dict):
     """Ids of text parts between blanks, as bytes; parts seen before are looked up."""
 
     def __init__(self, vocabulary: str):
@@ -91,9 +91,8 @@ class Codec(dict):
         self.merges = {(self.symbols[a], self.symbols[b]): (rank, self.symbols[a + b]) for rank, (a, b) in enumerate(pairs)}
         rules = Tokenizer.from_str(vocabulary)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.marks = {token.content: i for i, token in rules.get_added_tokens_decoder().items()}
+        self.marks = marks(vocabulary)
         self.marked = re.compile("(" + "|".join(re.escape(m) for m in sorted(self.marks, key=len, reverse=True)) + ")")
-        self.names = {i: name.encode() for name, i in [*self.symbols.items(), *self.marks.items()]}
 
     def word(self, word: str) -> list[int]:
         """Ids of one word, given in the vocabulary's own letters for bytes."""
@@ -119,15 +118,23 @@ class Codec(dict):
         """No token spans white space, so the parts between blanks and line ends are encoded on their own."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
-    def decode(self, ids: bytes) -> bytes:
-        """The tokens' names with a blank between each two, in UTF-8."""
-        return b" ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+def marks(vocabulary: str) -> dict[str, int]:
+    """The ids of the marks that stand for themselves in a text."""
+    return {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]}
 
-@lru_cache(maxsize=2)
-def codec(vocabulary: str) -> Codec:
-    """One codec for each vocabulary in a worker process, which keeps its known words from task to task."""
-    return Codec(vocabulary)
+
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> Encoder:
+    """One encoder in a worker process, which keeps its known words from task to task."""
+    return Encoder(vocabulary)
+
+
+@lru_cache(maxsize=1)
+def names(vocabulary: str) -> dict[int, bytes]:
+    """The token of each id."""
+    known = json.loads(vocabulary)["model"]["vocab"] | marks(vocabulary)
+    return {i: name.encode() for name, i in known.items()}
 
 
 def encoded(text: Column, vocabulary: str) -> Column:
@@ -136,7 +143,7 @@ def encoded(text: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = codec(shared.value)
+        known = encoder(shared.value)
         for batch in batches:
             yield pd.Series([known.encode(t) for t in batch], dtype=object)
 
@@ -144,14 +151,14 @@ def encoded(text: Column, vocabulary: str) -> Column:
 
 
 def decoded(ids: Column, vocabulary: str) -> Column:
-    """The text that each value of ids stands for."""
+    """The text that each value of ids, none of them null, stands for: the tokens with a blank between each two."""
     shared = SparkSession.active().sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = codec(shared.value)
+        known = names(shared.value)
         for batch in batches:
-            yield pd.Series([known.decode(i).decode() if i is not None else None for i in batch], dtype=object)
+            yield pd.Series([b" ".join([known[i] for i in np.frombuffer(b, "<u4").tolist()]).decode() for b in batch], dtype=object)
 
     return texts(ids)
 

@@ -349,6 +349,23 @@ def load_batch(spark: SparkSession, root: str, batch: str | None = None) -> Data
     return wh.row_counts()
 
 
+def backfill_missed_batch(spark: SparkSession, root: str, batch: str | None = None, missed: str | None = None) -> DataFrame:
+    """Load a batch that was skipped while all others up to ``batch`` were loaded; returns the published race results.
+
+    ``missed`` defaults to the latest earlier batch that brought a calendar, so that later batches depend on it.
+    """
+    from paddock.plans.missed import load_missed_batch
+
+    feeds = _feeds(spark, root)
+    batch = batch or feeds.last_batch()
+    missed = missed or feeds.feed("races").where(F.col("batch_date") < F.lit(batch)).agg(F.max("batch_date")).first()[0]
+    others = [b for b in feeds.batch_list() if b <= batch and b != missed]
+    wh = _fresh_warehouse(spark, "missed-batch")
+    W.rebuild_warehouse(wh, feeds, others)
+    load_missed_batch(wh, feeds, missed)
+    return wh.read("gold", "race_results").select(*G.RACE_RESULTS_COLUMNS)
+
+
 def replay_batch(spark: SparkSession, root: str) -> DataFrame:
     """Load the latest batch a second time; tables stay as after the first load (bar load times)."""
     feeds = _feeds(spark, root)

@@ -20,11 +20,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import any_null
+from paddock.operators.sinks import append_note, create_table, is_table, laid_out, read_if_written, spread_writes, table_location
 
 
 def upsert_all(
@@ -100,24 +100,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """The folder of a catalog table."""
-    return spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
+def _log_stage(spark: SparkSession, location: str, stage: str, applied: bool) -> None:
+    append_note(spark, f"{location}_stages/log", stage=stage, applied=applied)
 
 
-def _read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of a Parquet folder, none if nothing was ever written there; other errors are raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def _pending(spark: SparkSession, location: str) -> list[str]:
+    """Stages that were written but not wholly applied."""
+    log = read_if_written(spark, f"{location}_stages/log", "stage STRING, applied BOOLEAN")
+    return [row["stage"] for row in log.groupBy("stage").agg(F.max("applied").alias("applied")).where("not applied").collect()]
 
 
-def _log_stage(spark: SparkSession, location: str, stage: str, applied: bool) -> None:
-    row = spark.createDataFrame([(stage, applied)], "stage STRING, applied BOOLEAN")
-    row.coalesce(1).write.mode("append").parquet(f"{location}_stages/log")
+def drop_pending(spark: SparkSession, location: str) -> None:
+    """Never apply what is still staged for the table at ``location``, as all its rows were replaced."""
+    for stage in _pending(spark, location):
+        _log_stage(spark, location, stage, True)
 
 
 def finish_pending(spark: SparkSession, table: str) -> None:
@@ -127,15 +123,16 @@ def finish_pending(spark: SparkSession, table: str) -> None:
     loses the partition's rows from the table, but not from the stage.
     """
     location = table_location(spark, table)
-    log = _read_if_written(spark, f"{location}_stages/log", "stage STRING, applied BOOLEAN")
-    for row in log.groupBy("stage").agg(F.max("applied").alias("applied")).where("not applied").collect():
-        _insert_partitions(spark, spark.read.schema(spark.table(table).schema).parquet(row["stage"]), table)
-        _log_stage(spark, location, row["stage"], True)
+    for stage in _pending(spark, location):
+        _insert_partitions(spark, spark.read.schema(spark.table(table).schema).parquet(stage), table)
+        _log_stage(spark, location, stage, True)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace exactly the partitions present in ``df``, which may be derived from the table itself.
 
+    A table without partitions is replaced whole.
+
     The rows are first staged beside the table and the stage is logged, so that
     :func:`finish_pending` can complete an overwrite that was cut short.
     """
@@ -147,10 +144,22 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None
     _log_stage(spark, location, stage, True)
 
 
+def empty_partitions(spark: SparkSession, table: str, values: DataFrame) -> None:
+    """Remove all rows of the partitions that ``values``, one column, names.
+
+    The files go too, which dropping a partition of an external table would leave for the next session to find.
+    """
+    column = values.columns[0]
+    rest = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spark.table(table).schema if f.name != column)
+    present = spark.table(table).select(F.col(column).alias("_present")).distinct()
+    held = values.distinct().join(present, F.col(column).eqNullSafe(F.col("_present")), "left_semi")
+    for row in held.collect():
+        value = "NULL" if row[0] is None else repr(row[0])
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = {value}) SELECT {rest} WHERE false")
+
+
 def _insert_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Dynamic partition overwrite of ``table`` with ``df``."""
-    from paddock.operators.sinks import laid_out, spread_writes
-
     key = "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -181,19 +190,13 @@ def upsert_table(
     With ``partition_by`` a subset of ``keys``, only touched partitions are
     read and rewritten; otherwise the whole table is rewritten.
     """
-    from paddock.operators.sinks import create_table
-
     merge = merge or (lambda t, s: upsert_all(t, s, keys))
-    if not spark.catalog.tableExists(table):
+    if not is_table(spark, table, path):
         create_table(source, table, partition_by=partition_by, path=path)
         return
     finish_pending(spark, table)
     target = spark.table(table)
-    partitioned = bool(partition_by) and set(partition_by) <= set(keys)
-    if partitioned:
-        src = checkpointed(source)
-        merged = merge(touched_partitions(target, src, partition_by), src)
-        overwrite_partitions(spark, merged, table)
-    else:
-        merged = checkpointed(merge(target, source))
-        merged.select(*target.columns).write.insertInto(table, overwrite=True)
+    if partition_by and set(partition_by) <= set(keys):
+        source = checkpointed(source)
+        target = touched_partitions(target, source, partition_by)
+    overwrite_partitions(spark, merge(target, source), table)

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.sinks import create_table, ensure_database, overwrite_table, replace_partition_rows
-from paddock.operators.upsert import upsert_all, upsert_columns, upsert_table
+from paddock.operators.sinks import (
+    append_note, create_table, ensure_database, give_up_table, is_table, overwrite_table, read_if_written, replace_partition_rows,
+)
+from paddock.operators.upsert import touched_partitions, upsert_all, upsert_columns, upsert_table
 from paddock.plans import gold as G
 from paddock.plans.bronze import bronze_batch, bronze_state, is_append, load_time
 from paddock.plans.silver import conform, fact_batch_source, silver_state
@@ -63,14 +64,18 @@ class Warehouse:
         return f"{self.root}/_load_log"
 
     def create_layers(self) -> None:
-        """Create the three layer databases if absent (never drops anything)."""
+        """Create the three layer databases if absent, with the tables that earlier sessions left on disk."""
         for layer in ("bronze", "silver", "gold"):
             ensure_database(self.spark, self.db(layer), f"{self.root}/{layer}")
+        for layer, name in ALL_TABLES:
+            is_table(self.spark, self.table(layer, name), self.path(layer, name))
 
     def drop_layers(self) -> None:
         """Drop the layer databases and their table entries; files are replaced by the next load."""
         for layer in ("bronze", "silver", "gold"):
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.db(layer)} CASCADE")
+        for layer, name in ALL_TABLES:
+            give_up_table(self.spark, self.path(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
@@ -101,20 +106,14 @@ class Warehouse:
     # -- load log ---------------------------------------------------------
     def committed(self) -> DataFrame:
         """Table loads logged since the latest rebuild; none if nothing was ever logged."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        log = read_if_written(self.spark, self.log_path, LOG_SCHEMA)
         started = log.where(F.col("layer") == REBUILD).agg(F.max("committed_at")).first()[0]
         loads = log.where(F.col("layer") != REBUILD)
         return loads if started is None else loads.where(F.col("committed_at") > F.lit(started))
 
     def record(self, batch: str, layer: str, name: str) -> None:
         """Mark one table load of one batch as committed (one small appended file)."""
-        row = self.spark.createDataFrame([(batch, layer, name)], "batch STRING, layer STRING, table_name STRING")
-        row.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.log_path)
+        append_note(self.spark, self.log_path, batch=batch, layer=layer, table_name=name, committed_at=F.current_timestamp())
 
 
 # ---------------------------------------------------------------------------
@@ -157,8 +156,18 @@ def _current(df: DataFrame) -> DataFrame:
     return df.withColumn(G.SNAP, F.lit("current"))
 
 
+def _batch_races(wh: Warehouse, batch: str) -> DataFrame:
+    """The races of which a batch delivered results, from the batch's own partition of the raw layer."""
+    return wh.read("bronze", "results").where(F.col(LOAD_BATCH) == F.lit(batch)).select(F.col("raceId").alias("race_id"))
+
+
+def _of_batch(wh: Warehouse, layer: str, name: str, batch: str) -> DataFrame:
+    """A batch's rows of a table partitioned by race; only partitions of the batch's races are read."""
+    return touched_partitions(wh.read(layer, name), _batch_races(wh, batch), ["race_id"]).where(F.col(LOAD_BATCH) == F.lit(batch))
+
+
 def _results_current(wh: Warehouse, batch: str) -> DataFrame:
-    res = wh.read("silver", "results").where(F.col(LOAD_BATCH) == F.lit(batch))
+    res = _of_batch(wh, "silver", "results", batch)
     return res.withColumns({f"snap_{n}": F.lit("current") for n in SNAPSHOT_FEEDS})
 
 
@@ -175,7 +184,7 @@ def load_race_results(wh: Warehouse, batch: str, now: str | None = None) -> None
 
 
 def _standings_job(wh: Warehouse, batch: str, name: str, entrant: list[str], total: str, keys, columns, now):
-    rr = wh.read("gold", "race_results").where(F.col(LOAD_BATCH) == F.lit(batch))
+    rr = _of_batch(wh, "gold", "race_results", batch)
     src = G._standings_by_batch(rr, entrant, total).withColumn(LOAD_TS, load_time(now))
     src = src.select(*columns, LOAD_TS, LOAD_BATCH)
     upsert_table(

@@ -26,7 +26,7 @@ APPEND = "append"  # each batch is added; a reloaded batch replaces its rows
 @dataclass(frozen=True)
 class FeedSpec:
     name: str
-    ddl: str  # declared landing schema, Spark DDL, in file column order
+    schema: T.StructType  # declared landing schema, in file column order
     landing_format: str  # csv_header | csv_split | jsonl | json_array | json_array_split
     mode: str  # SNAPSHOT or APPEND
     bronze_drops: tuple[str, ...] = ()
@@ -36,12 +36,12 @@ class FeedSpec:
     raw_keys: tuple[str, ...] = ()  # natural key in feed names
 
     @property
-    def schema(self) -> T.StructType:
-        return parse_ddl(self.ddl)
+    def ddl(self) -> str:
+        return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in self.schema)
 
     @property
     def columns(self) -> list[str]:
-        return [name for name, _ in _fields(self.ddl)]
+        return self.schema.names
 
     @property
     def bronze_columns(self) -> list[str]:
@@ -60,47 +60,12 @@ class FeedSpec:
         return out
 
 
-_SIMPLE_TYPES = {
-    "BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(), "DOUBLE": T.DoubleType(),
-    "FLOAT": T.FloatType(), "DATE": T.DateType(), "TIMESTAMP": T.TimestampType(), "BOOLEAN": T.BooleanType(),
-}
-
-
-def _split_top(text: str) -> list[str]:
-    parts, depth, cur = [], 0, []
-    for ch in text:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append("".join(cur).strip())
-            cur = []
-        else:
-            cur.append(ch)
-    if "".join(cur).strip():
-        parts.append("".join(cur).strip())
-    return parts
-
-
-def _fields(ddl: str) -> list[tuple[str, str]]:
-    out = []
-    for part in _split_top(ddl):
-        name, _, typ = part.replace(":", " ", 1).partition(" ") if ":" in part.split("<")[0] else part.partition(" ")
-        out.append((name.strip(), typ.strip()))
-    return out
-
-
-def _type(text: str) -> T.DataType:
-    text = text.strip()
-    if text.upper().startswith("STRUCT<"):
-        return parse_ddl(text[7:-1])
-    return _SIMPLE_TYPES[text.upper()]
-
-
-def parse_ddl(ddl: str) -> T.StructType:
-    """The feed DDL subset used here (scalars and STRUCT) as a StructType, without a session."""
-    return T.StructType([T.StructField(n, _type(t), True) for n, t in _fields(ddl)])
+def declared(**fields: T.DataType | str) -> T.StructType:
+    """A landing schema: fields in file column order, each with its type or the name of it."""
+    schema = T.StructType()
+    for name, kind in fields.items():
+        schema.add(name, kind)
+    return schema
 
 
 def snake(name: str) -> str:
@@ -111,8 +76,10 @@ def snake(name: str) -> str:
 FEEDS: dict[str, FeedSpec] = {
     "circuits": FeedSpec(
         "circuits",
-        "circuitId BIGINT, circuitRef STRING, name STRING, location STRING, country STRING, "
-        "lat DOUBLE, lng DOUBLE, alt INT, url STRING",
+        declared(
+            circuitId="long", circuitRef="string", name="string", location="string", country="string", lat="double",
+            lng="double", alt="integer", url="string",
+        ),
         "csv_header",
         SNAPSHOT,
         bronze_drops=("url",),
@@ -121,7 +88,9 @@ FEEDS: dict[str, FeedSpec] = {
     ),
     "constructors": FeedSpec(
         "constructors",
-        "constructorId BIGINT, constructorRef STRING, name STRING, nationality STRING, url STRING",
+        declared(
+            constructorId="long", constructorRef="string", name="string", nationality="string", url="string",
+        ),
         "jsonl",
         SNAPSHOT,
         bronze_drops=("url",),
@@ -129,8 +98,10 @@ FEEDS: dict[str, FeedSpec] = {
     ),
     "drivers": FeedSpec(
         "drivers",
-        "code STRING, dob DATE, driverId BIGINT, driverRef STRING, "
-        "name STRUCT<forename: STRING, surname: STRING>, nationality STRING, number STRING, url STRING",
+        declared(
+            code="string", dob="date", driverId="long", driverRef="string",
+            name=declared(forename="string", surname="string"), nationality="string", number="string", url="string",
+        ),
         "jsonl",
         SNAPSHOT,
         bronze_drops=("url",),
@@ -138,7 +109,10 @@ FEEDS: dict[str, FeedSpec] = {
     ),
     "races": FeedSpec(
         "races",
-        "raceId BIGINT, year INT, round INT, circuitId BIGINT, name STRING, date DATE, time STRING, url STRING",
+        declared(
+            raceId="long", year="integer", round="integer", circuitId="long", name="string", date="date",
+            time="string", url="string",
+        ),
         "csv_header",
         SNAPSHOT,
         bronze_drops=("url",),
@@ -147,10 +121,12 @@ FEEDS: dict[str, FeedSpec] = {
     ),
     "results": FeedSpec(
         "results",
-        "resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, grid INT, "
-        "position INT, positionText STRING, positionOrder INT, points FLOAT, laps INT, time STRING, "
-        "milliseconds INT, fastestLap INT, rank INT, fastestLapTime STRING, fastestLapSpeed FLOAT, "
-        "statusId STRING",
+        declared(
+            resultId="long", raceId="long", driverId="long", constructorId="long", number="integer", grid="integer",
+            position="integer", positionText="string", positionOrder="integer", points="float", laps="integer",
+            time="string", milliseconds="integer", fastestLap="integer", rank="integer", fastestLapTime="string",
+            fastestLapSpeed="float", statusId="string",
+        ),
         "jsonl",
         APPEND,
         bronze_drops=("statusId",),
@@ -160,7 +136,9 @@ FEEDS: dict[str, FeedSpec] = {
     ),
     "lap_times": FeedSpec(
         "lap_times",
-        "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT",
+        declared(
+            raceId="long", driverId="long", lap="integer", position="integer", time="string", milliseconds="integer",
+        ),
         "csv_split",
         APPEND,
         keys=("race_id", "driver_id", "lap"),
@@ -169,7 +147,10 @@ FEEDS: dict[str, FeedSpec] = {
     ),
     "pit_stops": FeedSpec(
         "pit_stops",
-        "raceId BIGINT, driverId BIGINT, stop INT, lap INT, time STRING, duration STRING, milliseconds INT",
+        declared(
+            raceId="long", driverId="long", stop="integer", lap="integer", time="string", duration="string",
+            milliseconds="integer",
+        ),
         "json_array",
         APPEND,
         keys=("race_id", "driver_id", "stop"),
@@ -178,8 +159,10 @@ FEEDS: dict[str, FeedSpec] = {
     ),
     "qualifying": FeedSpec(
         "qualifying",
-        "qualifyId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, "
-        "position INT, q1 STRING, q2 STRING, q3 STRING",
+        declared(
+            qualifyId="long", raceId="long", driverId="long", constructorId="long", number="integer",
+            position="integer", q1="string", q2="string", q3="string",
+        ),
         "json_array_split",
         APPEND,
         keys=("qualify_id", "race_id"),

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from paddock.operators.sinks import create_table, write_files
 from paddock.plans import gold as G
 from paddock.plans import warehouse as W
-from paddock.plans.silver import SILVER_COLUMNS
+from paddock.plans.bronze import to_bronze
+from paddock.plans.silver import SILVER_COLUMNS, conform
 from paddock.session import scratch_path
 from paddock.sources.feeds import FEEDS
 from paddock.sources.raw import FeedTables
@@ -258,6 +259,7 @@ def season_points_gap(spark: SparkSession, root: str) -> DataFrame:
 # Data-quality reports and dimension history
 # ---------------------------------------------------------------------------
 
+from paddock.plans import changes as C
 from paddock.plans import reports as R
 
 
@@ -305,6 +307,30 @@ constructors_history = _history_job("constructors")
 drivers_history = _history_job("drivers")
 
 
+def constructor_history_scd_merge(spark: SparkSession, root: str, batch: str | None = None, merged: int = 2) -> DataFrame:
+    """Merge the latest snapshots of teams, circuits and drivers into their stored histories; returns that of teams.
+
+    The stored histories hold all snapshots before the last ``merged`` ones up to ``batch``.
+    """
+    feeds = _feeds(spark, root)
+    wh = _fresh_warehouse(spark, "merged-history")
+    wh.create_layers()
+    for name in ("constructors", "circuits", "drivers"):
+        table, path = wh.table("silver", f"{name}_history"), wh.path("silver", f"{name}_history")
+        dates = sorted(r[0] for r in feeds.through(name, batch).select("batch_date").distinct().collect())
+        if dates[:-merged]:
+            stored = R.dimension_history(W._only_batches(feeds, dates[:-merged]), name).drop("is_current")
+            create_table(stored, table, ["valid_to"], path)
+        for date in dates[-merged:]:
+            C.merge_snapshot(spark, conform(name, to_bronze(name, feeds.batch(name, date))), name, date, table, path)
+    return C.history(spark, "constructors", wh.table("silver", "constructors_history"))
+
+
+def results_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What each batch changed in the conformed results: new rows, and corrected rows with old and new values."""
+    return C.results_change_feed(_feeds(spark, root))
+
+
 def results_feed_validation(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
     """Quarantine the latest batch's results rows with missing or unknown keys, with a reason.
 
@@ -316,8 +342,6 @@ def results_feed_validation(spark: SparkSession, root: str, batch: str | None =
     good, bad = R.results_feed_validation(feeds, batch)
     wh = _fresh_warehouse(spark, "results-validation")
     wh.create_layers()
-    from paddock.plans.bronze import to_bronze
-
     create_table(to_bronze("results", good), wh.table("bronze", "results"), ["ingestion_date"], wh.path("bronze", "results"))
     create_table(bad, wh.table("bronze", "results_quarantine"), path=wh.path("bronze", "results_quarantine"))
     return _read_back(spark, wh.table("bronze", "results_quarantine"), wh.path("bronze", "results_quarantine"))
@@ -390,8 +414,6 @@ def table_state_as_of_batch(spark: SparkSession, root: str, as_of: str | None =
     batch. Only raw partitions of batches up to ``as_of`` are read.
     """
     from paddock.operators.dedup import latest_per_key
-    from paddock.plans.silver import conform
-
     feeds = _feeds(spark, root)
     batches = feeds.batch_list()
     as_of = as_of or batches[len(batches) // 2]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from paddock.plans import analytics as A
+from paddock.plans import changes as C
 from paddock.plans import reports as R
 
 
@@ -36,6 +37,8 @@ def oracle_sql() -> dict[str, str]:
         "circuits_history": R.CIRCUITS_HISTORY_SQL,
         "constructors_history": R.CONSTRUCTORS_HISTORY_SQL,
         "drivers_history": R.DRIVERS_HISTORY_SQL,
+        "constructor_history_scd_merge": R.CONSTRUCTORS_HISTORY_SQL,
+        "results_change_feed": C.RESULTS_CHANGE_FEED_SQL,
     }
 
 

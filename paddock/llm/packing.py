@@ -27,6 +27,8 @@ from paddock.llm.common import read_table, staged
 SEQUENCE = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Marks that stand for themselves in a text, with their ids.
+MARKS = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000
 
@@ -41,12 +43,12 @@ class Encoder(dict):
     def __init__(self, ranks: bytes):
         super().__init__()
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=MARKS)
 
     def __missing__(self, part: str) -> bytes:
         if part[-1:].isspace() or part[:2].isspace() or part[1:2].isspace():
             raise NotApart
-        ids = np.array(self.encoding.encode_ordinary(part), "<u4").tobytes()
+        ids = np.array(self.encoding.encode(part, allowed_special="all"), "<u4").tobytes()
         if len(part) < 40:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -59,7 +61,7 @@ class Encoder(dict):
         try:
             return self[first] + b"".join([self[f" {part}"] for part in rest])
         except NotApart:
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 def cut(docs: DataFrame, vocabulary: bytes) -> DataFrame:

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small rows made up for the tests."""
 
+import os
 import random
 from collections import Counter
 
@@ -7,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from paddock.llm import decontamination, language_model, main_text, packing, quality, quotes, similar_sets, toxicity, url_rules, warc
 from paddock.llm.language_model import ClassModel
@@ -133,10 +135,12 @@ def test_packing_covers_all_tokens_without_gaps(spark, docs):
     assert len(by_sequence) <= sum(r.length for r in rows) // 1024 + 2
 
 
-def test_tokens_equal_the_tokenizers_own(spark):
+def test_tokens_equal_the_tokenizers_own():
     encoder = packing.Encoder(packing.read_vocabulary())
-    for text in ("a b", " a", "a  b\n c", "it's <|endoftext|>", "\t x", "é 日本 9!"):
-        assert encoder.ids(text) == b"".join(i.to_bytes(4, "little") for i in encoder.encoding.encode_ordinary(text))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("a b", " a", "a  b\n c", "it's <|endoftext|>", "a <|endoftext|> b", "x<|endoftext|>  <|endoftext|>\n", "\t x", "é 日本 9!", "\u00a0a \u00a0 b"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
 
 
 def test_language_model_beats_word_frequencies_on_unseen_text(spark):

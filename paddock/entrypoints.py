@@ -19,7 +19,9 @@ from paddock.operators.sinks import create_table, write_files
 from paddock.plans import gold as G
 from paddock.plans import warehouse as W
 from paddock.plans.bronze import to_bronze
-from paddock.plans.silver import SILVER_COLUMNS, conform
+from paddock.plans import upkeep as U
+from paddock.plans.silver import SILVER_COLUMNS, conform, silver_state
+from paddock.plans.strategy import undercut_report as undercuts
 from paddock.session import scratch_path
 from paddock.sources.feeds import FEEDS
 from paddock.sources.raw import FeedTables
@@ -456,6 +458,38 @@ def read_landing_files(spark: SparkSession, root: str, batch: str | None = None)
     return out.checkpoint(eager=True)
 
 
+def undercut_report(spark: SparkSession, root: str) -> DataFrame:
+    """Undercut attempts: stops just before the rival directly ahead, and whether they worked."""
+    f = _feeds(spark, root)
+    return undercuts(I.laps(f), I.stops(f))
+
+
+def missing_race_data_report(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
+    """What is still missing of the races held so far: whole races, and cars that one table knows and another lacks."""
+    feeds = _feeds(spark, root)
+    batch = batch or feeds.last_batch()
+    return U.missing_race_data(*[silver_state(feeds, name, batch) for name in ("races", "results", "lap_times", "qualifying")], batch)
+
+
+def repair_calculated_results(spark: SparkSession, root: str, batch: str | None = None) -> DataFrame:
+    """Bring the published rescored results in line with corrected results and current names; returns the changes."""
+    wh = _fresh_warehouse(spark, "repair")
+    tables = [("silver", name) for name in ("results", "races", "drivers", "constructors")] + [("gold", "calculated_race_results")]
+    W.write_states(wh, _feeds(spark, root), batch, tables=tables)
+    return U.repair_calculated(wh)
+
+
+def points_dashboard(spark: SparkSession, root: str, warehouse: W.Warehouse | None = None) -> DataFrame:
+    """Entries, wins and points by season, team and driver with subtotals, from race results published earlier.
+
+    An existing ``warehouse`` is opened and read as it is; without one, race results are published to a fresh one first.
+    """
+    if warehouse is None:
+        warehouse = _fresh_warehouse(spark, "dashboard")
+        W.write_states(warehouse, _feeds(spark, root), tables=[("gold", "race_results")])
+    return U.points_dashboard(warehouse.read("gold", "race_results"))
+
+
 #: Default dashboard query: each season's top five drivers from the published standings.
 DEFAULT_MART_SQL = """
 SELECT race_year, driver_name, driver_nationality, total_points, wins, rank

@@ -5,6 +5,8 @@ from __future__ import annotations
 from paddock.plans import analytics as A
 from paddock.plans import changes as C
 from paddock.plans import reports as R
+from paddock.plans.strategy import UNDERCUT_REPORT_SQL
+from paddock.plans.upkeep import MISSING_RACE_DATA_SQL
 
 
 def oracle_sql() -> dict[str, str]:
@@ -38,6 +40,8 @@ def oracle_sql() -> dict[str, str]:
         "constructors_history": R.CONSTRUCTORS_HISTORY_SQL,
         "drivers_history": R.DRIVERS_HISTORY_SQL,
         "constructor_history_scd_merge": R.CONSTRUCTORS_HISTORY_SQL,
+        "undercut_report": UNDERCUT_REPORT_SQL,
+        "missing_race_data_report": MISSING_RACE_DATA_SQL,
         "results_change_feed": C.RESULTS_CHANGE_FEED_SQL,
     }
 

@@ -3,8 +3,8 @@
 Each document is measured in one pass. Failures of the rules are counted by domain, and each
 domain's failure rate is shrunk towards the rate of all domains with a beta prior fitted to
 the domains themselves, so that a domain with three documents is not judged by three documents.
-A document that breaks a rule is dropped unless its domain practically never breaks that rule;
-every document of a domain that mostly fails is dropped with it.
+A document that breaks a rule is dropped wherever it comes from, and every document of a domain
+that mostly fails is dropped with it.
 
 Null texts count as empty, a null domain is a domain of its own, and repeated rows are judged
 alike. Whatever further columns the documents have stays untouched.
@@ -22,8 +22,6 @@ WINDOW = 8
 #: Words of a text in which fewer than this many words stand on their own cannot be judged.
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: A domain whose shrunk failure rate is below this is trusted: its odd document is kept.
-TRUSTED_RATE = 0.002
 #: A domain whose shrunk failure rate of any one rule is above this loses all documents.
 REJECTED_RATE = 0.6
 RULES = ("word_length", "symbols", "repeated_lines", "capitals")
@@ -121,11 +119,10 @@ def domain_rates(documents: DataFrame) -> DataFrame:
 
 def with_verdicts(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Adds ``kept`` to judged documents by their own failures and their domain's rates."""
-    broken = [F.col("failed")[r] & (F.col("rates")[r] >= TRUSTED_RATE) for r in RULES]
     rejected = F.greatest(*[F.col("rates")[r] for r in RULES]) > REJECTED_RATE
     bad = F.col("base_failed") | rejected
-    for b in broken:
-        bad = bad | b
+    for r in RULES:
+        bad = bad | F.col("failed")[r]
     return lookup_join(documents, rates, ["domain"]).withColumns({"domain_rejected": rejected, "kept": ~bad})
 
 

@@ -39,6 +39,13 @@ def test_quality_measures_equal_brute_force(spark, docs):
     assert quality.keep_good_documents(docs).columns == docs.columns
 
 
+def test_a_document_is_judged_alike_in_small_and_large_domains(spark):
+    symbols = prose(1, 60) + " #" * 40
+    rows = [(i, prose(i, 40), "large" if i % 20 else "small") for i in range(2000)] + [(5000, symbols, "large"), (5001, symbols, "small")]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r.doc_id for r in kept.where("doc_id >= 1900").collect()) == list(range(1900, 2000))
+
+
 def test_address_rules_and_patterns(spark):
     urls = ["http://A.example.org/es/1", "http://a.example.org/en/12?x", "https://com/de/", "https://x.com/fr/a", "http://b.net/", "http://ads-x.net/a", None, "no", "http://a.org"]
     rules = url_rules.rule_table(spark, url_rules.ADDRESS_RULES, url_rules.PATTERN_RULES)

@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from paddock.llm.common import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 NONE = 1 << 62
 
 
@@ -38,8 +39,10 @@ class MergeTree:
         for place, rank in enumerate(ranks):
             if rank is not None:
                 self.nodes[self.size + place] = rank * self.size + place
+        nodes = self.nodes
         for i in range(self.size - 1, 0, -1):
-            self.nodes[i] = min(self.nodes[2 * i], self.nodes[2 * i + 1])
+            left, right = nodes[2 * i], nodes[2 * i + 1]
+            nodes[i] = left if left < right else right
 
     def first(self) -> int | None:
         """The place of the leftmost pair of the least rank; None when no pair can merge."""
@@ -47,10 +50,12 @@ class MergeTree:
 
     def put(self, place: int, rank: int | None) -> None:
         nodes, i = self.nodes, self.size + place
-        nodes[i] = NONE if rank is None else rank * self.size + place
+        nodes[i] = least = NONE if rank is None else rank * self.size + place
         while i > 1:
+            beside = nodes[i ^ 1]
+            if beside < least:
+                least = beside
             i >>= 1
-            least = min(nodes[2 * i], nodes[2 * i + 1])
             if nodes[i] == least:
                 break
             nodes[i] = least
@@ -80,11 +85,26 @@ def merged(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -
     return [s for s in symbols if s is not None]
 
 
-class Encoder(dict):
-    """Ids of text parts between blanks, as bytes; parts seen before are looked up."""
+class Remembered(dict):
+    """What ``find`` makes of a key; short keys are looked up once they were seen."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.find(key)
+        if len(key) < 40:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = found
+        return found
+
+
+class Encoder:
+    """Ids of texts, as bytes, by the rules and merges of a vocabulary."""
+
+    def __init__(self, vocabulary: str):
         model = json.loads(vocabulary)["model"]
         self.symbols, self.suffix = model["vocab"], model["end_of_word_suffix"]
         pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"])
@@ -93,30 +113,27 @@ class Encoder(dict):
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.marks = marks(vocabulary)
         self.marked = re.compile("(" + "|".join(re.escape(m) for m in sorted(self.marks, key=len, reverse=True)) + ")")
+        self.words, self.parts = Remembered(self.word), Remembered(self.part)
 
-    def word(self, word: str) -> list[int]:
+    def word(self, word: str) -> bytes:
         """Ids of one word, given in the vocabulary's own letters for bytes."""
         letters = [*word[:-1], word[-1] + self.suffix]
-        return merged([self.symbols[letter] for letter in letters], self.merges)
+        ids = merged([self.symbols[letter] for letter in letters], self.merges)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, part: str) -> bytes:
+    def part(self, part: str) -> bytes:
+        """Ids of a text part. Marks are taken as they stand, before anything is normalised."""
         ids = []
-        for piece in self.marked.split(part):
+        for piece in self.marked.split(part) if "|" in part else (part,):
             if piece in self.marks:
-                ids.append(self.marks[piece])
+                ids.append(struct.pack("<I", self.marks[piece]))
             elif piece:
-                for word, _ in self.split(self.normalize(piece)):
-                    ids += self.word(word)
-        packed = np.array(ids, "<u4").tobytes()
-        if len(part) < 40:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = packed
-        return packed
+                ids += [self.words[word] for word, _ in self.split(self.normalize(piece))]
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """No token spans white space, so the parts between blanks and line ends are encoded on their own."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        return b"".join(map(self.parts.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
 
 def marks(vocabulary: str) -> dict[str, int]:
@@ -137,30 +154,23 @@ def names(vocabulary: str) -> dict[int, bytes]:
     return {i: name.encode() for name, i in known.items()}
 
 
-def encoded(text: Column, vocabulary: str) -> Column:
-    """The ids of each text."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
-
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = encoder(shared.value)
-        for batch in batches:
-            yield pd.Series([known.encode(t) for t in batch], dtype=object)
-
-    return ids(text)
+def decode(ids: bytes, tokens: dict[int, bytes]) -> str:
+    """The text that ids stand for: their tokens with a blank between each two."""
+    return b" ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode()
 
 
-def decoded(ids: Column, vocabulary: str) -> Column:
-    """The text that each value of ids, none of them null, stands for: the tokens with a blank between each two."""
+def coded(text: Column, vocabulary: str) -> Column:
+    """For each text a struct of its ``ids`` and of the text ``decoded`` from them, made in one pass."""
     shared = SparkSession.active().sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = names(shared.value)
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        words, tokens = encoder(shared.value), names(shared.value)
         for batch in batches:
-            yield pd.Series([b" ".join([known[i] for i in np.frombuffer(b, "<u4").tolist()]).decode() for b in batch], dtype=object)
+            ids = [words.encode(t) for t in batch]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series([decode(i, tokens) for i in ids], dtype=object)})
 
-    return texts(ids)
+    return both(text)
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -172,8 +182,7 @@ def read_vocabulary(folder: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens of every row of ``documents``, with digests of its ids and of the text decoded from them."""
     vocabulary = read_vocabulary()
-    docs = read_table(spark, root, "documents").select("doc_id", encoded(F.col("text"), vocabulary).alias("ids"))
-    docs = docs.withColumn("decoded", decoded(F.col("ids"), vocabulary))
+    docs = read_table(spark, root, "documents").select("doc_id", coded(F.col("text"), vocabulary).alias("coded")).select("doc_id", "coded.*")
     return docs.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

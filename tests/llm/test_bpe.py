@@ -17,13 +17,12 @@ def test_ids_and_texts_equal_the_librarys(spark):
     vocabulary = bpe.read_vocabulary()
     library = Tokenizer.from_str(vocabulary)
     docs = spark.createDataFrame(list(enumerate(texts)), "ids long, text string")  # a column named as the result
-    found = docs.select("ids", bpe.encoded(F.col("text"), vocabulary).alias("tokens")).withColumn("back", bpe.decoded(F.col("tokens"), vocabulary))
-    rows = found.collect()
+    rows = docs.select("ids", bpe.coded(F.col("text"), vocabulary).alias("coded")).collect()
     assert len(rows) == len(texts)
     for row in rows:
         ids = library.encode(texts[row.ids] or "", add_special_tokens=False).ids
-        assert np.frombuffer(row.tokens, "<u4").tolist() == ids
-        assert row.back == library.decode(ids, skip_special_tokens=False)
+        assert np.frombuffer(row.coded.ids, "<u4").tolist() == ids
+        assert row.coded.decoded == library.decode(ids, skip_special_tokens=False)
 
 
 def test_merges_take_the_least_rank_and_the_leftmost_pair():
@@ -40,4 +39,4 @@ def test_merges_take_the_least_rank_and_the_leftmost_pair():
 
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "text string")
-    assert empty.select(bpe.encoded(F.col("text"), bpe.read_vocabulary())).count() == 0
+    assert empty.select(bpe.coded(F.col("text"), bpe.read_vocabulary())).count() == 0

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from paddock.llm.common import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 NONE = 1 << 62
 
 

@@ -4,10 +4,12 @@ Benchmark items and stretches of documents are weighted by how rare their words
 corpus and compared in the latent space of the items, which a randomised singular value
 decomposition spans. Stretches near an item become candidates. A candidate counts as a leak if
 a long subsequence of the item's words stands in it in order, or if a shorter one does and the
-item's answer, its last sentence, is there too.
+item's answer, its last sentence, is there too. Short items count only word for word, and the
+shortest not at all, as their words stand together by chance.
 
 The benchmark is taken in blocks of items, each compared with all documents, so its size is not
-limited. Null and empty texts and items match nothing. Repeated rows of documents are reported
+limited. For each block, the documents are read once, into the numbers of the words that the
+items have too. Null and empty texts and items match nothing. Repeated rows of documents are reported
 each; items with equal ids are separate.
 """
 
@@ -35,6 +37,10 @@ NEAR = 0.6
 IN_ORDER, PARTLY_IN_ORDER, ANSWER = 0.7, 0.55, 0.8
 #: Shorter answers could stand anywhere.
 ANSWER_WORDS = 4
+#: An item of fewer words matches nothing.
+LEAST_WORDS = 5
+#: An item of fewer words has to stand in a document word for word.
+REWORDED_FROM = 10
 SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
 
@@ -58,30 +64,44 @@ def shared_in_order(length: int, places: dict[int, int], text: np.ndarray) -> fl
     return 1 - row.bit_count() / length
 
 
-def copy_shares(docs: DataFrame) -> DataFrame:
-    """Each row's ``text`` and its ``share`` of the rows with the same text, so that the shares of equal texts add up to one."""
-    rows = docs.select("text", F.xxhash64("text").alias("same"))
-    copies = staged(rows.groupBy("same").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
-    return lookup_join(rows, copies, ["same"]).select("text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+def word_numbers(texts: DataFrame, words: np.ndarray) -> DataFrame:
+    """``doc_id, text_hash`` of each row and its ``numbers``: per word of the text, its place among the sorted ``words``, or -1.
 
-
-def document_counts(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many different texts each of the sorted ``words`` occurs, and how many there are, from rows of ``text, share``."""
+    The numbers are the bytes of 32-bit integers.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
+    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = shared.value
+        for batch in batches:
+            numbers = []
+            for text in batch["text"]:
+                own = word_hashes(text)
+                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                numbers.append(np.where(known[at] == own, at, -1).astype(np.int32).tobytes())
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "numbers": numbers})
+
+    return texts.mapInPandas(numbered, "doc_id long, text_hash long, numbers binary")
+
+
+def document_counts(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """In how many different texts each of ``size`` words occurs, and how many texts there are, from rows of ``text_hash, numbers``.
+
+    Each row counts as its share of the rows with the same text, so that the shares of equal texts add up to one.
+    """
+    copies = staged(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    shares = lookup_join(texts.select("text_hash", "numbers"), copies, ["text_hash"]).select("numbers", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(shared.value) + 1)
+        # The last place, which is also that of other words, counts the texts.
+        total = np.zeros(size + 1)
         for batch in batches:
-            for text, share in zip(batch["text"], batch["share"]):
-                own = np.unique(word_hashes(text))
-                at = np.searchsorted(shared.value, own)
-                hit = at[shared.value[np.minimum(at, len(shared.value) - 1)] == own]
-                total[hit[hit < len(shared.value)]] += share
-                total[-1] += share
+            for numbers, share in zip(batch["numbers"], batch["share"]):
+                total[np.union1d(np.frombuffer(numbers, np.int32), -1)] += share
         yield pd.DataFrame({"word": np.flatnonzero(total), "n": total[total > 0]})
 
-    sums = texts.mapInPandas(counted, "word long, n double").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(len(words) + 1, np.int64)
+    sums = shares.mapInPandas(counted, "word long, n double").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(size + 1, np.int64)
     counts[sums["word"].to_numpy(np.int64)] = sums["n"].round()
     return counts[:-1], int(counts[-1])
 
@@ -122,51 +142,53 @@ class Items:
     """A block of benchmark items with their word hashes, answers and places in the latent space."""
 
     def __init__(self, ids: list, texts: list[str], words: np.ndarray, weights: np.ndarray, basis: np.ndarray):
-        self.ids, self.words, self.weights = ids, words, weights
+        self.ids, self.weights = ids, weights
         self.latent = (basis * weights[:, None]).astype(np.float32)
-        self.texts = [word_hashes(t) for t in texts]
-        answers = [word_hashes(SENTENCE.split(t.strip())[-1]) for t in texts]
+        self.texts = [np.searchsorted(words, word_hashes(t)) for t in texts]
+        answers = [np.searchsorted(words, word_hashes(SENTENCE.split(t.strip())[-1])) for t in texts]
         self.in_order = [(len(t), word_places(t)) for t in self.texts]
         self.answers = [(len(t), word_places(t)) for t in answers]
-        vectors = np.array([self.latent[np.searchsorted(words, t)].sum(axis=0) for t in self.texts])
+        vectors = np.array([self.latent[t].sum(axis=0) for t in self.texts])
         self.norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.vectors = vectors / self.norms[:, None]
         lengths = np.array([len(t) for t in self.texts])
         self.step = max(int(np.median(lengths)) // 4, 1)
-        mass = np.array([(weights[np.searchsorted(words, t)] ** 2).sum() for t in self.texts])
+        mass = np.array([(weights[t] ** 2).sum() for t in self.texts])
         # Items of up to about the median length are compared with stretches of four steps, longer ones with stretches of
         # twice, four times, ... as many. A stretch with less than the least weight in known words is too poor to be near any of them.
         doublings = np.maximum(np.rint(np.log2(lengths / (4 * self.step))), 0).astype(int)
         self.sizes = [(4 << int(k), np.flatnonzero(doublings == k), PARTLY_IN_ORDER * mass[doublings == k].min() / 2) for k in np.unique(doublings)]
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, float]]:
-        """Item number, share of the item in order and share of its answer, for each item that the text holds."""
-        own = word_hashes(text)
-        if not len(own):
-            return []
-        at = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
-        telling = np.flatnonzero(self.words[at] == own)
+    def leaks(self, own: np.ndarray) -> list[tuple[int, float, float]]:
+        """Item number, share of the item in order and share of its answer, for each item that a text with these word numbers holds."""
+        telling = np.flatnonzero(own >= 0)
         if not len(telling):
             return []
-        at = at[telling]
         steps = -(-len(own) // self.step)
-        mass = np.append(0.0, np.cumsum(np.bincount(telling // self.step, self.weights[at] ** 2, steps)))
-        if all((mass[np.minimum(np.arange(steps) + size, steps)] - mass[:-1]).max() < least for size, _, least in self.sizes):
-            return []
-        filled, first = np.unique(telling // self.step, return_index=True)
-        sums = np.zeros((steps + 1, self.latent.shape[1]))
-        sums[filled + 1] = np.add.reduceat(self.latent.take(at, axis=0), first, axis=0)
-        np.cumsum(sums, axis=0, out=sums)
-        found = []
+        mass = np.append(0.0, np.cumsum(np.bincount(telling // self.step, self.weights[own[telling]] ** 2, steps)))
+        stretches, covered = [], np.zeros(steps + 1, np.int64)
         for size, items, least in self.sizes:
             starts = np.arange(max(steps - size, 0) + 1)
             ends = np.minimum(starts + size, steps)
-            rich = np.flatnonzero(mass[ends] - mass[starts] >= least)
-            vectors = (sums[ends[rich]] - sums[starts[rich]]).astype(np.float32)
+            rich = mass[ends] - mass[starts] >= least
+            if rich.any():
+                stretches.append((size, items, starts[rich], ends[rich]))
+                covered[starts[rich]] += 1
+                covered[:] -= np.bincount(ends[rich], minlength=steps + 1)
+        if not stretches:
+            return []
+        # Vectors are summed up only over steps that some rich stretch covers.
+        telling = telling[np.cumsum(covered)[telling // self.step] > 0]
+        filled, first = np.unique(telling // self.step, return_index=True)
+        sums = np.zeros((len(filled) + 1, self.latent.shape[1]))
+        np.cumsum(np.add.reduceat(self.latent.take(own[telling], axis=0), first, axis=0), axis=0, out=sums[1:], dtype=float)
+        found = []
+        for size, items, starts, ends in stretches:
+            vectors = (sums[np.searchsorted(filled, ends)] - sums[np.searchsorted(filled, starts)]).astype(np.float32)
             cosines = vectors @ self.vectors[items].T / np.minimum(np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9, self.norms[items])
             for i in np.flatnonzero((cosines >= NEAR).any(axis=0)):
                 near = np.flatnonzero(cosines[:, i] >= NEAR)
-                for start in rich[near[np.argsort(-cosines[near, i], kind="stable")]]:
+                for start in starts[near[np.argsort(-cosines[near, i], kind="stable")]]:
                     shares = self.compared(items[i], own, start * self.step, (start + size) * self.step)
                     if shares:
                         found.append((int(items[i]), *shares))
@@ -177,6 +199,9 @@ class Items:
         """The shares of an item and of its answer that stand in order around a stretch of words, if they make a leak."""
         length = self.in_order[item][0]
         around = own[max(start - length, 0) : end + length]
+        if length < REWORDED_FROM:
+            same = len(around) >= length and (np.lib.stride_tricks.sliding_window_view(around, length) == self.texts[item]).all(axis=1).any()
+            return (1.0, 1.0) if same else None
         share = shared_in_order(*self.in_order[item], around)
         if share < PARTLY_IN_ORDER:
             return None
@@ -189,31 +214,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     schema = "doc_id long, text_hash long, item_id long, in_order double, answer double"
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    items = staged(benchmark.select("item_id", "text").where("text rlike '[^ \\t-\\r]'").withColumn("block", F.monotonically_increasing_id()), "benchmark")
+    long_enough = F.col("text").rlike(f"(?:[^ \\t-\\r]++[ \\t-\\r]++){{{LEAST_WORDS - 1}}}[^ \\t-\\r]")
+    items = staged(benchmark.select("item_id", "text").where(long_enough).withColumn("block", F.monotonically_increasing_id()), "benchmark")
     order = items.select("block").orderBy("block")
-    shares = copy_shares(docs)
     found, last = spark.createDataFrame([], schema), -1
     while rows := order.where(F.col("block") > last).limit(BLOCK).collect():
         part = items.where(F.col("block").between(last + 1, rows[-1].block))
         last = rows[-1].block
         local = part.orderBy("block").toPandas()
         words = np.unique(np.concatenate([word_hashes(t) for t in local["text"]]))
-        counts, n = document_counts(shares, words)
+        numbered = staged(word_numbers(texts, words), "word-numbers")
+        counts, n = document_counts(numbered, len(words))
         weights = np.log((n + 1) / (counts + 1)) + LEAST_WEIGHT
         block = Items(local["item_id"].astype(object).tolist(), local["text"].tolist(), words, weights, latent_words(part, words, weights, min(RANK, len(local))))
-        found = found.union(search(texts, block, schema))
+        found = found.union(search(numbered, block, schema))
     return found
 
 
 def search(texts: DataFrame, block: Items, schema: str) -> DataFrame:
-    """The leaks of one block of items in all documents."""
+    """The leaks of one block of items in all documents, which are given by their word numbers."""
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text_hash, text in zip(batch["doc_id"].astype(object), batch["text_hash"], batch["text"]):
-                rows += [(doc_id, text_hash, shared.value.ids[item], *shares) for item, *shares in shared.value.leaks(text)]
+            for doc_id, text_hash, numbers in zip(batch["doc_id"].astype(object), batch["text_hash"], batch["numbers"]):
+                rows += [(doc_id, text_hash, shared.value.ids[item], *shares) for item, *shares in shared.value.leaks(np.frombuffer(numbers, np.int32))]
             out = pd.DataFrame(rows, columns=["doc_id", "text_hash", "item_id", "in_order", "answer"])
             yield out.astype({"doc_id": "Int64", "text_hash": "int64", "item_id": "Int64", "in_order": float, "answer": float})
 

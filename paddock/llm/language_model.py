@@ -8,8 +8,8 @@ class that its neighbours make likeliest. The rarest words share a class of thei
 words never seen have the share that words seen once have in the corpus.
 
 Words are counted over the whole corpus and stay a distributed table with their classes. Every
-task holds the most frequent ones; the others are looked up by joins. The number of classes
-grows with the vocabulary.
+task holds the most frequent ones, and a bitmap that tells which of the others may have a class of
+their own; only those are looked up by joins. The number of classes grows with the vocabulary.
 
 Null and empty texts consist of one end token. Repeated rows are scored alike.
 """
@@ -34,6 +34,10 @@ CLASSES = 40
 #: Words with this count or more have a class by their neighbours.
 PLACED_FROM = 5
 SWEEPS = 12
+#: First bits of a word's hash by which the bitmap of words with a class knows it; it takes 8 MB at any vocabulary.
+BITMAP_BITS = 26
+#: Bits in one row of the bitmap while it is put together.
+ROW_BITS = 1 << 15
 #: Stands for the end token among the hashes of words.
 END = np.uint64(1)
 ADDED = 0.1
@@ -56,6 +60,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class WordBitmap:
+    """Words by the first bits of their hashes. It misses none of them, and may take other words for them."""
+
+    def __init__(self, words: DataFrame):
+        bit = F.shiftrightunsigned("word", 64 - BITMAP_BITS)
+        rows = words.select((bit / ROW_BITS).cast("int").alias("row"), (bit % ROW_BITS).alias("bit")).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+        table = np.zeros((max((1 << BITMAP_BITS) // ROW_BITS, 1), ROW_BITS // 8), np.uint8)
+        for r in rows.collect():
+            table[r.row] = np.frombuffer(r.bits, np.uint8)
+        self.bits = table.ravel()
+
+    def may_hold(self, words: np.ndarray) -> np.ndarray:
+        bit = words >> np.uint64(64 - BITMAP_BITS)
+        return (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
 class Known:
     """Sorted hashes of the most frequent words, with their counts and places in the order of frequency."""
 
@@ -138,17 +158,18 @@ def class_number(vocabulary: int) -> int:
     return max(CLASSES, round(vocabulary ** (1 / 3)))
 
 
-def placed_words(texts: DataFrame, core: Known, kinds: np.ndarray, table: np.ndarray) -> DataFrame:
+def placed_words(texts: DataFrame, core: Known, often: WordBitmap, kinds: np.ndarray, table: np.ndarray) -> DataFrame:
     """``word, kind`` for each word outside the core with a count of ``PLACED_FROM`` or more: the class in which it is likeliest.
 
     What counts is how often the word follows and precedes each class of core words. ``table``
     holds the bigrams of these classes, the last of which stands for all words outside the core.
+    ``often`` holds the words with this count, so that few others are shuffled.
     """
     size, classes = len(kinds) - 1, len(table)
-    shared = texts.sparkSession.sparkContext.broadcast((core, kinds))
+    shared = texts.sparkSession.sparkContext.broadcast((core, often, kinds))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, of = shared.value
+        known, frequent, of = shared.value
         for batch in batches:
             if len(batch):
                 words = np.concatenate([np.array([END]), *[tokens(t) for t in batch["text"]]])
@@ -156,7 +177,7 @@ def placed_words(texts: DataFrame, core: Known, kinds: np.ndarray, table: np.nda
                 near = np.full(len(words), of[size])
                 near[found] = of[known.places[at[found]]]
                 # End tokens stand first and last, so every other word has one before and after it.
-                i = np.flatnonzero(~found[1:-1]) + 1
+                i = np.flatnonzero(~found[1:-1] & frequent.may_hold(words[1:-1])) + 1
                 others, number = np.unique(words[i], return_inverse=True)
                 slots, n = np.unique(np.concatenate([number * 2 * classes + near[i - 1], number * 2 * classes + classes + near[i + 1]]), return_counts=True)
                 yield pd.DataFrame({"word": others[slots // (2 * classes)].view(np.int64), "slot": slots % (2 * classes), "n": n})
@@ -174,25 +195,30 @@ def placed_words(texts: DataFrame, core: Known, kinds: np.ndarray, table: np.nda
     return near.select("word", F.col("near.slot").alias("slots"), F.col("near.n").alias("ns")).mapInPandas(chosen, "word long, kind int")
 
 
-def kind_pairs(words: np.ndarray, known: Known) -> dict[str, np.ndarray]:
-    """Bigrams ``first, second`` with the classes of known words and their number ``n``.
+class Classes(Known):
+    """The most frequent words with their classes, and what is known of the classes of all others."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, kinds: np.ndarray, often: WordBitmap, rare_kind: int):
+        super().__init__(words, counts)
+        self.kinds, self.often, self.rare_kind = kinds[self.places], often, rare_kind
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The class of each word, -1 for those that have to be looked up."""
+        at, found = self.find(words)
+        kinds = np.where(self.often.may_hold(words), -1, self.rare_kind)
+        kinds[found] = self.kinds[at[found]]
+        return kinds
+
+
+def open_pairs(words: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Which bigrams have a word whose class has to be looked up, and these: ``first, second`` and the known classes ``k, m``.
 
-    The class is -1 for words that have to be looked up. A known word beside one of these is
-    given by the other's hash, which spreads the lookups; between known words only classes count.
+    A known word beside one that isn't is given by the other's hash, which spreads the lookups.
     """
-    at, found = known.find(words)
-    kinds = np.full(len(words), -1)
-    kinds[found] = known.kinds[at[found]]
-    first, second = words[:-1].view(np.int64), words[1:].view(np.int64)
     k, m = kinds[:-1], kinds[1:]
-    both = (k >= 0) & (m >= 0)
-    width = int(known.kinds.max(initial=0)) + 1
-    pairs, n = np.unique(k[both] * width + m[both], return_counts=True)
-    a, b = np.where(k >= 0, second, first)[~both], np.where(m >= 0, first, second)[~both]
-    return {
-        "first": np.concatenate([pairs, a]), "second": np.concatenate([pairs, b]),
-        "k": np.concatenate([pairs // width, k[~both]]), "m": np.concatenate([pairs % width, m[~both]]), "n": np.concatenate([n, np.ones(len(a), np.int64)]),
-    }
+    is_open = (k < 0) | (m < 0)
+    first, second, k, m = words[:-1].view(np.int64)[is_open], words[1:].view(np.int64)[is_open], k[is_open], m[is_open]
+    return is_open, {"first": np.where(k >= 0, second, first), "second": np.where(m >= 0, first, second), "k": k, "m": m}
 
 
 class ClassModel:
@@ -208,12 +234,12 @@ class ClassModel:
         self.rare_kind = class_number(self.vocabulary)
         kinds = exchange(pairs, self.rare_kind)
         member = np.eye(self.rare_kind + 1)[kinds]
-        placed = placed_words(texts, core, kinds, member.T @ pairs @ member + 0.5)
+        often = WordBitmap(counts.where(F.col("n") >= PLACED_FROM))
+        placed = placed_words(texts, core, often, kinds, member.T @ pairs @ member + 0.5)
         clustered = texts.sparkSession.createDataFrame(list(zip(top["word"].tolist(), kinds[:-1].tolist())), "word long, kind int")
         self.words = staged(counts.join(placed.union(clustered), "word", "left").select("word", "n", F.coalesce("kind", F.lit(self.rare_kind)).alias("kind")), "word-classes")
         most = self.words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-        self.known = Known(most["word"].to_numpy(np.int64).view(np.uint64), most["n"].to_numpy(np.int64))
-        self.known.kinds = most["kind"].to_numpy(np.int64)[self.known.places]
+        self.known = Classes(most["word"].to_numpy(np.int64).view(np.uint64), most["n"].to_numpy(np.int64), most["kind"].to_numpy(np.int64), often, self.rare_kind)
         sizes = np.zeros(self.rare_kind + 1)
         for r in self.words.groupBy("kind").agg(F.sum("n").alias("n")).collect():
             sizes[r.kind] = r.n
@@ -228,21 +254,27 @@ class ClassModel:
     def looked_up(self, pairs: DataFrame) -> DataFrame:
         """Bigrams with the classes of all their words; those of words never seen are the rare one."""
         kind = lambda own, found: F.when(F.col(own) >= 0, F.col(own)).otherwise(F.coalesce(found, F.lit(self.rare_kind))).cast("int").alias(own)
-        open_pairs = pairs.where("k < 0 or m < 0")
+        unknown = pairs.where("k < 0 or m < 0")
         for word, own in (("first", "k"), ("second", "m")):
             table = self.words.select(F.col("word").alias(word), F.col("kind").alias("found"))
             rest = [c for c in pairs.columns if c != own]
-            open_pairs = open_pairs.join(table, word, "left").select(*rest, kind(own, F.col("found")))
-        return pairs.where("k >= 0 and m >= 0").unionByName(open_pairs)
+            unknown = unknown.join(table, word, "left").select(*rest, kind(own, F.col("found")))
+        return pairs.where("k >= 0 and m >= 0").unionByName(unknown)
 
     def class_pairs(self, texts: DataFrame) -> DataFrame:
         """How often classes ``k, m`` follow each other in the texts, in parts."""
-        shared = texts.sparkSession.sparkContext.broadcast(self.known)
+        shared, width = texts.sparkSession.sparkContext.broadcast(self.known), self.rare_kind + 1
 
         def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    yield pd.DataFrame(kind_pairs(np.concatenate([np.array([END]), *[tokens(t) for t in batch["text"]]]), shared.value))
+                    words = np.concatenate([np.array([END]), *[tokens(t) for t in batch["text"]]])
+                    kinds = shared.value.of(words)
+                    is_open, pairs = open_pairs(words, kinds)
+                    yield pd.DataFrame(pairs).assign(n=1)
+                    n = np.bincount((kinds[:-1] * width + kinds[1:])[~is_open])
+                    both = np.flatnonzero(n)
+                    yield pd.DataFrame({"first": both, "second": both, "k": both // width, "m": both % width, "n": n[both]})
 
         return self.looked_up(staged(texts.select("text").mapInPandas(counted, "first long, second long, k int, m int, n long"), "class-pairs"))
 
@@ -259,13 +291,13 @@ class ClassModel:
                     words = tokens(text)
                     at, found = known.find(words)
                     counts = known.counts[at[found]] if found.any() else np.zeros(0)
-                    pairs = kind_pairs(np.append(END, words), known)
-                    closed = (pairs["k"] >= 0) & (pairs["m"] >= 0)
-                    score = (steps[pairs["k"][closed], pairs["m"][closed]] * pairs["n"][closed]).sum()
+                    kinds = known.of(np.append(END, words))
+                    is_open, pairs = open_pairs(np.append(END, words), kinds)
+                    score = steps[kinds[:-1][~is_open], kinds[1:][~is_open]].sum()
                     score += (np.log10(counts) - sizes[known.kinds[at[found]]]).sum() if found.any() else 0.0
                     others, times = np.unique(words[~found], return_counts=True)
                     base = np.log10((counts + ADDED) / floor).sum()
-                    rows.append((doc_id, len(words), int(found.sum()), base, score, others.view(np.int64), times, *(pairs[c][~closed] for c in ("first", "second", "k", "m"))))
+                    rows.append((doc_id, len(words), int(found.sum()), base, score, others.view(np.int64), times, *pairs.values()))
                 out = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "found", "base", "partial", "others", "times", "first", "second", "k", "m"])
                 out["doc_id"] = out["doc_id"].astype("Int64")
                 yield out

@@ -1,8 +1,9 @@
 """Mail threads as conversations: quotations are linked to the messages that they quote, then removed.
 
 A message's lines have quote levels by the ``>`` before them. Each paragraph of a level is
-hashed without its white space, case and punctuation. A quoted paragraph links to the first
-message of the same mailbox that holds it as its own text. The message quoted at the first level is the one
+hashed without its white space, case and punctuation. A quoted paragraph links to the latest earlier
+message of the same mailbox that holds it as its own text; of several paragraphs, the one whose message is
+the earliest decides, so that a short reply given more than once leads to the right one. The message quoted at the first level is the one
 replied to. Deeper levels tell the same of the messages quoted before them, where those quote nothing themselves.
 Replies are followed up to the thread's start, however little each message quotes. Messages come back in reply
 order: sorted by the path of messages from the thread's start to their own.
@@ -13,13 +14,15 @@ Repeated rows are handled alike, and a repeated message number counts as one mes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import staged
 
 #: Stand for a level of quotation and for a paragraph's end while a text is taken apart.
 MARK, CUT = "", ""
+#: Message numbers that are searched together for the source of a quotation.
+SPAN = 1_024
 
 
 def paragraphs(text: Column) -> Column:
@@ -39,9 +42,24 @@ def paragraphs(text: Column) -> Column:
     )
 
 
+def earlier_sources(passages: DataFrame) -> DataFrame:
+    """The latest message ``source`` before each ``box, at`` that has one of its passages as its own text (``level`` 0).
+
+    The latest one is first sought among the messages of the same span of numbers, then among the
+    last ones of earlier spans, so that a passage repeated throughout a mailbox is not sorted in one task.
+    """
+    own = F.max(F.when(F.col("level") == 0, F.col("at"))).alias("own")
+    places = passages.groupBy("box", "hash", "at").agg(own).withColumn("span", F.floor(F.col("at") / SPAN))
+    before = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    spans = places.groupBy("box", "hash", "span").agg(F.max("own").alias("own"))
+    spans = spans.select("box", "hash", "span", F.max("own").over(before(["box", "hash"], "span")).alias("last"))
+    near = places.withColumn("near", F.max("own").over(before(["box", "hash", "span"], "at")))
+    return near.join(spans, ["box", "hash", "span"]).select("box", "hash", "at", F.coalesce("near", "last").alias("source")).where("source is not null")
+
+
 def replies(quoted: DataFrame) -> DataFrame:
     """The message ``reply_to`` that each message ``box, at`` answers, from the ``source`` of its quotations at each ``level``."""
-    levels = quoted.groupBy("row", "box", "at", "level").agg(F.max("source").alias("source"))
+    levels = quoted.groupBy("row", "box", "at", "level").agg(F.min("source").alias("source"))
     chains = levels.groupBy("row", "box", "at").agg(F.sort_array(F.collect_list(F.struct("level", "source"))).alias("chain"))
     answered = lambda q, i: F.struct(F.coalesce(F.get("chain", i - 1)["source"], "at").alias("at"), q["source"].alias("source"), (-i).alias("near"))
     links = chains.select("box", F.explode(F.transform("chain", answered)).alias("link")).select("box", "link.*").where("source < at")
@@ -71,8 +89,7 @@ def link_quotes(messages: DataFrame, mailbox: str = "conv_id", number: str = "tu
         "message-paragraphs",
     )
     each = parts.select("row", "box", "at", F.explode("parts").alias("p")).select("row", "box", "at", "p.level", "p.hash").where("hash is not null")
-    sources = each.where("level = 0").groupBy("box", "hash").agg(F.min("at").alias("source"))
-    quoted = each.where("level > 0").join(sources, ["box", "hash"]).where("source < at")
+    quoted = each.where("level > 0").join(earlier_sources(each), ["box", "hash", "at"])
     messages_once = parts.select("box", "at").where("box is not null and at is not null").distinct()
     paths = thread_paths(messages_once.join(replies(quoted), ["box", "at"], "left"))
     own = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")

@@ -12,9 +12,10 @@ Null and empty pages have an empty text. Nothing is dropped for length.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.common import read_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "select", "button"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
@@ -43,6 +44,10 @@ BOILERPLATE_NAMES = set(
     "skip social sponsor sponsored subscribe subscription tags toc toolbar tracking widget".split()
 )
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story", "text", "prose"}
+#: With these, a header's name tells that it holds the article's title.
+TITLE_NAMES = {"article", "entry", "post", "story"}
+#: What follows a form's start tag: its end, or parts of a page, which show that the form wraps the page and is no form to fill in.
+IN_FORM = re.compile(r"</form|<(?:article|main|nav|footer|h1)\b", re.I)
 #: Names that mark an article element as a reader's comment.
 REPLY_NAMES = {"comment", "reply"}
 NEVER = -50.0
@@ -72,15 +77,24 @@ def blocks(page: str) -> list[Block]:
     stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # tag, number of the element, prior for what it holds
     number = links = at = 0
     current: Block | None = None
+    opened: Counter[str] = Counter()
+    in_form: re.Match | None = None
+
+    def close(depth: int) -> None:
+        """Ends all open elements from this depth on."""
+        nonlocal links
+        while len(stack) > depth:
+            tag = stack.pop()[0]
+            links -= tag == "a"
+            opened[tag] -= 1
 
     def add(raw: str) -> None:
         nonlocal current
         if current is None:
             if not raw.strip():
                 return
-            tag, own, prior = next(x for x in reversed(stack) if x[0] in BLOCKS or not x[0])
-            holder = next((x for x in reversed(stack[: stack.index((tag, own, prior))]) if x[0] in BLOCKS or not x[0]), stack[0])
-            current = Block(tag, holder[1], prior)
+            near = list(islice((x for x in reversed(stack) if x[0] in BLOCKS or not x[0]), 2))
+            current = Block(near[0][0], near[-1][1], near[0][2])
             found.append(current)
         text = unescape(raw) if "&" in raw else raw
         current.parts.append(text)
@@ -95,10 +109,8 @@ def blocks(page: str) -> list[Block]:
             continue
         tag = match[2].lower()
         if match[1]:
-            if any(x[0] == tag for x in stack):
-                while stack[-1][0] != tag:
-                    links -= stack.pop()[0] == "a"
-                links -= stack.pop()[0] == "a"
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
         elif tag in RAW:
             # Of these, only an svg can be closed by a slash in its own tag.
             if tag != "svg" or not match[3].endswith("/"):
@@ -108,13 +120,22 @@ def blocks(page: str) -> list[Block]:
             if current:
                 current.parts.append(" ")
         elif tag not in VOID:
+            if stack[-1][0] == "head":
+                # Its end tag may be left out; what it can hold was passed over above.
+                close(len(stack) - 1)
             if tag in SELF_CLOSING:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag or stack[i][0] in BLOCKS), 0)
                 if depth and stack[depth][0] == tag:
-                    links -= sum(x[0] == "a" for x in stack[depth:])
-                    del stack[depth:]
+                    close(depth)
             number += 1
-            stack.append((tag, number, prior_of(tag, match[3], stack[-1][2], any(x[0] in WHOLE for x in stack))))
+            role = tag
+            if tag == "form":
+                if in_form is None or in_form.start() < at:
+                    in_form = IN_FORM.search(page, at)
+                if in_form and in_form[0][1] != "/":
+                    role = "div"
+            stack.append((tag, number, prior_of(role, match[3], stack[-1][2], any(opened[x] for x in WHOLE))))
+            opened[tag] += 1
             links += tag == "a"
         if tag in BLOCKS:
             current = None
@@ -125,7 +146,7 @@ def blocks(page: str) -> list[Block]:
 
 def prior_of(tag: str, attributes: str, outer: float, in_whole: bool) -> float:
     """What an element says about the text that it holds, given what its container says and whether an article or main element holds it."""
-    if outer <= NEVER or tag in BOILERPLATE_TAGS or tag == "header" and outer <= 0:
+    if outer <= NEVER or tag in BOILERPLATE_TAGS:
         return NEVER
     if tag in WHOLE and outer >= 0:
         return max(outer, 3.0)
@@ -134,6 +155,10 @@ def prior_of(tag: str, attributes: str, outer: float, in_whole: bool) -> float:
     names = set()
     if attributes:
         names = {w for m in NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())}
+    if names & TITLE_NAMES:
+        names.discard("header")
+    if tag == "header" and outer <= 0 and not names & TITLE_NAMES:
+        return NEVER
     if tag in WHOLE and not in_whole and not names & REPLY_NAMES:
         return 3.0
     if names & BOILERPLATE_NAMES:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paddock.llm.common import read_table, staged, word_hashes
 
 #: Words whose counts every task holds, so that only rarer words are looked up by a join.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 1_000_000
 #: Most frequent words, which exchange clustering assigns to classes.
 CLUSTERED_WORDS = 1_000
 #: Least number of classes.

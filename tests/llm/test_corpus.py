@@ -261,3 +261,38 @@ def test_empty_tables(spark, docs):
     assert decontamination.find_leaks(none, spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")).count() == 0
     assert ClassModel(none).score(none).count() == 0
     assert url_rules.judge_urls(pages, url_rules.rule_table(spark, [("org/", "allow")], [])).count() == 0
+
+
+def test_short_items_match_only_word_for_word(spark):
+    texts = [f"{prose(i, 60)} and of the to be {prose(50 + i, 60)}" for i in range(20)] + [f"{prose(90, 60)} the capital of Peru is Lima {prose(91, 60)}", f"{prose(92, 60)} Peru the Lima is of capital {prose(93, 60)}"]
+    benchmark = spark.createDataFrame([(1, "the"), (2, "of and to"), (3, "The capital of Peru is Lima")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(20, 3)]
+    assert decontamination.find_leaks(found.selectExpr("doc_id", "'a b' text"), benchmark.limit(0)).count() == 0
+
+
+def test_word_frequency_scores_equal_plain_counts(spark, docs):
+    tokens = lambda text: [w.translate({c: c + 32 for c in range(65, 91)}) for w in (text or "").translate({c: " " for c in range(9, 14)}).split(" ") if w] + [None]
+    rows = docs.select("doc_id", "text").collect()
+    counts = Counter(t for r in rows for t in tokens(r.text))
+    total = sum(counts.values())
+    expected = sorted((r.doc_id or -1, sum(np.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens(r.text))) for r in rows)
+    found = sorted((r.doc_id or -1, r.base_score) for r in ClassModel(docs).score(docs).collect())
+    assert np.allclose(np.array(found, float), np.array(expected, float))
+
+
+def test_forms_around_a_page_open_heads_and_titles_in_headers():
+    text = "<p>The river rose by two metres in a single night, and nobody had seen it coming.</p>" * 2
+    plain = main_text.main_text(f"<body><div>{text}</div></body>")
+    assert plain.count("river") == 2
+    page = f"<form id=page><nav><a href=x>Home</a></nav><div>{text}</div><form><p>Your name, please, and your address.</p></form></form>"
+    assert main_text.main_text(page) == plain
+    assert main_text.main_text(f"<html><head><title>x</title><meta charset=utf-8><body><div>{text}</div>") == plain
+    assert main_text.main_text(f"<header class='site'><h1>The Daily</h1></header><header class='entry-header'><h1>High water</h1></header><div>{text}</div>") == f"High water\n\n{plain}"
+
+
+def test_a_repeated_reply_links_to_its_latest_use(spark):
+    """Mails made up for the test."""
+    rows = [(1, "Tea?"), (2, "Yes.\n> Tea?"), (3, "Cake?\n> Yes."), (4, "Yes.\n> Cake?"), (5, "Great.\n> Yes."), (5000, "Really?\n> Yes.")]
+    mails = spark.createDataFrame([(1, t, "a", x) for t, x in rows], "conv_id long, turn long, role string, text string")
+    assert {r.turn: r.reply_to for r in quotes.reply_ordered(mails).collect()} == {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 5000: 4}

@@ -641,6 +641,12 @@ def driver_strength_pairwise(spark: SparkSession, root: str) -> DataFrame:
     return T.pairwise_strengths(T.adjacent_comparisons(I.results(f), I.races(f)), scratch_path(spark, "pairs"))
 
 
+def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the field each driver, and each team in a season, beats once the other is accounted for."""
+    f = _feeds(spark, root)
+    return T.car_effects(I.results(f), I.races(f), scratch_path(spark, "car-effects"))
+
+
 def head_to_head_rank(spark: SparkSession, root: str) -> DataFrame:
     """Per-season random-walk score over the graph of drivers beaten by the car directly ahead."""
     f = _feeds(spark, root)

@@ -201,6 +201,8 @@ class Classes(Known):
     def __init__(self, words: np.ndarray, counts: np.ndarray, kinds: np.ndarray, often: WordBitmap, rare_kind: int):
         super().__init__(words, counts)
         self.kinds, self.often, self.rare_kind = kinds[self.places], often, rare_kind
+        # Only needed to sort the classes; every task would hold it.
+        del self.places
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """The class of each word, -1 for those that have to be looked up."""
@@ -239,7 +241,8 @@ class ClassModel:
         clustered = texts.sparkSession.createDataFrame(list(zip(top["word"].tolist(), kinds[:-1].tolist())), "word long, kind int")
         self.words = staged(counts.join(placed.union(clustered), "word", "left").select("word", "n", F.coalesce("kind", F.lit(self.rare_kind)).alias("kind")), "word-classes")
         most = self.words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-        self.known = Classes(most["word"].to_numpy(np.int64).view(np.uint64), most["n"].to_numpy(np.int64), most["kind"].to_numpy(np.int64), often, self.rare_kind)
+        self.known = Classes(most["word"].to_numpy(np.int64).view(np.uint64), most["n"].to_numpy(np.int64), most["kind"].to_numpy(np.int32), often, self.rare_kind)
+        del most
         sizes = np.zeros(self.rare_kind + 1)
         for r in self.words.groupBy("kind").agg(F.sum("n").alias("n")).collect():
             sizes[r.kind] = r.n

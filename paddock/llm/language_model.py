@@ -60,6 +60,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def arrays(rows: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of ``rows``, fetched as Arrow batches: a million row objects would take hundreds of megabytes."""
+    table = rows.toArrow()
+    return {c: table[c].to_numpy() for c in table.column_names}
+
+
 class WordBitmap:
     """Words by the first bits of their hashes. It misses none of them, and may take other words for them."""
 
@@ -107,9 +113,9 @@ def bigram_counts(texts: DataFrame, known: Known, size: int) -> np.ndarray:
                 pairs, n = np.unique(ids[:-1] * (size + 1) + ids[1:], return_counts=True)
                 yield pd.DataFrame({"pair": pairs, "n": n})
 
-    rows = texts.select("text").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    sums = arrays(texts.select("text").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     matrix = np.zeros((size + 1) ** 2)
-    matrix[rows["pair"].to_numpy(np.int64)] = rows["n"]
+    matrix[sums["pair"]] = sums["n"]
     return matrix.reshape(size + 1, size + 1)
 
 
@@ -240,8 +246,8 @@ class ClassModel:
         placed = placed_words(texts, core, often, kinds, member.T @ pairs @ member + 0.5)
         clustered = texts.sparkSession.createDataFrame(list(zip(top["word"].tolist(), kinds[:-1].tolist())), "word long, kind int")
         self.words = staged(counts.join(placed.union(clustered), "word", "left").select("word", "n", F.coalesce("kind", F.lit(self.rare_kind)).alias("kind")), "word-classes")
-        most = self.words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-        self.known = Classes(most["word"].to_numpy(np.int64).view(np.uint64), most["n"].to_numpy(np.int64), most["kind"].to_numpy(np.int32), often, self.rare_kind)
+        most = arrays(self.words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS))
+        self.known = Classes(most["word"].view(np.uint64), most["n"], most["kind"], often, self.rare_kind)
         del most
         sizes = np.zeros(self.rare_kind + 1)
         for r in self.words.groupBy("kind").agg(F.sum("n").alias("n")).collect():

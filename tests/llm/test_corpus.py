@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -150,6 +151,17 @@ def test_tokens_equal_the_tokenizers_own():
         assert encoder.ids(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
 
 
+def test_fetched_words_take_little_memory(spark):
+    words = spark.range(200_000).select((F.col("id") * 1_000_003).alias("word"), F.col("id").alias("n"), F.lit(7).alias("kind"))
+    tracemalloc.start()
+    found = language_model.arrays(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 * 200_000
+    assert (np.sort(found["word"]) == np.arange(200_000) * 1_000_003).all() and (found["kind"] == 7).all()
+    assert len(language_model.arrays(words.where("n < 0"))["word"]) == 0
+
+
 def test_language_model_beats_word_frequencies_on_unseen_text(spark):
     """Every second word is one of another kind, which word frequencies can't tell."""
     ordered = lambda i: " ".join(f"{w} x{w[-1]}" for w in prose(i, 200).split())
